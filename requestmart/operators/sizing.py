@@ -29,10 +29,14 @@ def _width(field: T.StructField):
     return F.coalesce(F.octet_length(F.to_json(F.struct(F.col(field.name)))), F.lit(0))
 
 
+def row_bytes(df: DataFrame):
+    """Payload bytes of one row of ``df`` as a column expression."""
+    return sum((_width(f) for f in df.schema.fields), F.lit(16))
+
+
 def measure(df: DataFrame) -> tuple[int, int]:
     """Exact row count and payload bytes of ``df``, in one distributed pass."""
-    row_bytes = sum((_width(f) for f in df.schema.fields), F.lit(16))
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes")).first()
     return int(row["rows"]), int(row["bytes"] or 0)
 
 

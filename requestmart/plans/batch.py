@@ -128,17 +128,22 @@ def _warehouse_gates(staged: DataFrame, fact: DataFrame, days: list[date]) -> di
     """
     whole = key_profile(fact).first()
     k = F.col(S.KEY)
-    day = F.to_date(F.col("source_partition_date"))
-    staged_keys = {
-        r["day"]: r["staging_keys"]
-        for r in staged.where(k.isNotNull()).select(day.alias("day"), S.KEY).distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("staging_keys")).collect()
-    }
-    day_rows = {
-        r["source_partition_date"]: r["n"]
-        for r in fact.where(F.col("source_partition_date").isin(days))
-        .groupBy("source_partition_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    staged_keys = (
+        staged.where(k.isNotNull())
+        .select(F.to_date(F.col("source_partition_date")).alias("day"), S.KEY).distinct()
+        .groupBy("day").agg(F.count(F.lit(1)).alias("staging_keys"), F.lit(0).alias("fact_day_rows"))
+    )
+    fact_days = (
+        fact.where(F.col("source_partition_date").isin(days))
+        .groupBy(F.col("source_partition_date").alias("day"))
+        .agg(F.lit(0).alias("staging_keys"), F.count(F.lit(1)).alias("fact_day_rows"))
+    )
+    per_day = staged_keys.unionByName(fact_days).groupBy("day").agg(
+        F.sum("staging_keys").alias("staging_keys"), F.sum("fact_day_rows").alias("fact_day_rows")
+    )
+    counts = {r["day"]: r for r in per_day.collect()}  # one row per merged day: bounded
+    staged_keys = {d: r["staging_keys"] for d, r in counts.items()}
+    day_rows = {d: r["fact_day_rows"] for d, r in counts.items()}
     out = {}
     for d in days:
         gate = {

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestmart import schema as S
-from requestmart.operators.upsert import choose_broadcast, upsert
+from requestmart.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, row_bytes
+from requestmart.operators.upsert import merge_counts, upsert
 from requestmart.session import checkpoint_root
 
 DAY = S.FACT_PARTITION_COLUMN
@@ -62,9 +63,11 @@ class Warehouse:
         return f"{self.root}/_checkpoints"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
+    """Whether a Parquet table is stored at ``path`` (no schema inference when ``schema`` is given)."""
     try:
-        spark.read.parquet(path).schema
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        reader.parquet(path)
         return True
     except AnalysisException:
         return False
@@ -121,7 +124,7 @@ def ensure_fact_table(spark: SparkSession, path: str, existing: DataFrame | None
     table is created empty. An existing table is left as it is: reading it
     with the declared schema yields NULL for a column its files lack.
     """
-    if table_exists(spark, path):
+    if table_exists(spark, path, STORED_FACT_SCHEMA):
         return False
     rows = existing if existing is not None else spark.createDataFrame([], S.FACT_SCHEMA)
     write_fact(rows, path, replace_days_only=False)
@@ -130,7 +133,7 @@ def ensure_fact_table(spark: SparkSession, path: str, existing: DataFrame | None
 
 def ensure_stream_staging(spark: SparkSession, path: str) -> bool:
     """Create an empty stream staging table (22 text columns) if absent."""
-    if table_exists(spark, path):
+    if table_exists(spark, path, S.RAW_SCHEMA):
         return False
     spark.createDataFrame([], S.RAW_SCHEMA).write.mode("overwrite").parquet(path)
     return True
@@ -158,36 +161,56 @@ def _partition_folder(path: str, day: date | None) -> str:
 
 
 def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_newer: bool = False,
-                   broadcast_source: bool | None = None) -> dict:
+                   broadcast_source: bool | None = None, with_counts: bool = False) -> dict:
     """Upsert ``source`` into the stored fact, rewriting only the touched days.
 
-    Returns the touched days and the days the merge emptied.
+    The source is materialized once in the shared checkpoint folder, so its
+    typing and deduplication run once however often the merge reads it.
+    Returns the touched and emptied days and, with ``with_counts``, the rows
+    the merge updates and inserts (measured before it is applied).
     """
     checkpoint_root(spark)
-    source = conform_fact(source)
-    small = choose_broadcast(source, broadcast_source)
+    source = conform_fact(source).checkpoint(eager=True)
+    src_day = F.to_date(F.col("created_at"))
+    stats = source.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(row_bytes(source)).alias("bytes"),
+        # One entry per distinct calendar day: bounded by the span of time.
+        F.collect_set(F.coalesce(src_day.cast("string"), F.lit(NULL_PARTITION))).alias("days"),
+    ).first()
+    small = broadcast_source if broadcast_source is not None else (stats["bytes"] or 0) <= DEFAULT_BROADCAST_LIMIT_BYTES
+    source_days = {None if d == NULL_PARTITION else date.fromisoformat(d) for d in stats["days"]}
+
     stored = read_stored_fact(spark, path)
     keys = source.select(S.KEY)
     hit = stored.select(S.KEY, DAY).join(F.broadcast(keys) if small else keys, S.KEY, "left_semi")
-    source_days = source.select(F.to_date(F.col("created_at")).alias(DAY))
-    # Days are few (one per calendar day), so bringing them to the driver is bounded.
-    touched = [r[0] for r in source_days.union(hit.select(DAY)).distinct().collect()]
+    hit_days = {r[0] for r in hit.select(DAY).distinct().collect()}
+    touched = source_days | hit_days
+    result = {"touched_days": _sorted_days(touched), "emptied_days": []}
+    if with_counts:
+        counts = merge_counts(read_fact(spark, path), source, broadcast_source=small).first()
+        result.update(counts.asDict())
     if not touched:
-        return {"touched_days": [], "emptied_days": []}
+        return result
 
-    in_scope = stored.where(_day_filter(touched))
-    present = {r[0] for r in in_scope.select(DAY).distinct().collect()}
-    affected = in_scope.select(*S.FACT_COLUMNS)
+    affected = stored.where(_day_filter(list(touched))).select(*S.FACT_COLUMNS)
     merged = upsert(affected, source, only_if_newer=only_if_newer, broadcast_source=small)
     # Cut the lineage to the files about to be replaced.
     merged = merged.checkpoint(eager=True)
     written = {r[0] for r in merged.select(F.to_date(F.col("created_at"))).distinct().collect()}
     write_fact(merged, path, replace_days_only=True)
 
-    emptied = [d for d in present if d not in written]
-    if emptied:
+    # Only a day whose stored rows all moved away can be left empty.
+    candidates = [d for d in hit_days if d not in written]
+    if candidates:
+        present = {r[0] for r in stored.where(_day_filter(candidates)).select(DAY).distinct().collect()}
+        emptied = [d for d in candidates if d in present]
         empty = spark.createDataFrame([], S.FACT_SCHEMA)
         for day in emptied:
             empty.write.mode("overwrite").parquet(_partition_folder(path, day))
-    return {"touched_days": sorted(touched, key=lambda d: (d is None, d)),
-            "emptied_days": sorted(emptied, key=lambda d: (d is None, d))}
+        result["emptied_days"] = _sorted_days(emptied)
+    return result
+
+
+def _sorted_days(days) -> list:
+    return sorted(days, key=lambda d: (d is None, d))

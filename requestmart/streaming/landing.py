@@ -25,9 +25,8 @@ from requestmart import schema as S
 from requestmart.operators.conform import drop_null_keys, stamp_load, typed_projection
 from requestmart.operators.dedup import latest_per_key
 from requestmart.operators.messages import decoded_columns, with_decode_flag
-from requestmart.operators.upsert import merge_counts
 from requestmart.session import checkpoint_root
-from requestmart.sources.warehouse import Warehouse, ensure_fact_table, persist_upsert, read_fact
+from requestmart.sources.warehouse import Warehouse, ensure_fact_table, persist_upsert
 
 
 @dataclass
@@ -113,7 +112,6 @@ def run_stream_session(
     )
     ensure_fact_table(spark, warehouse.fact, existing_fact)
     staging = read_stream_staging(spark, warehouse.stream_staging, earlier_staging)
-    source = stream_merge_source(staging, loaded_at).checkpoint(eager=True)
-    counts = merge_counts(read_fact(spark, warehouse.fact), source).first()
-    merge = persist_upsert(spark, warehouse.fact, source, only_if_newer=only_if_newer)
-    return SessionReport(counts["updated_rows"], counts["inserted_rows"], counts["affected_rows"], merge)
+    source = stream_merge_source(staging, loaded_at)
+    merge = persist_upsert(spark, warehouse.fact, source, only_if_newer=only_if_newer, with_counts=True)
+    return SessionReport(merge["updated_rows"], merge["inserted_rows"], merge["affected_rows"], merge)
