@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from requestmart import schema as S
 from requestmart.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, row_bytes
-from requestmart.operators.upsert import merge_counts, upsert
+from requestmart.operators.upsert import upsert
 from requestmart.session import checkpoint_root
 
 DAY = S.FACT_PARTITION_COLUMN
@@ -184,12 +184,24 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
     stored = read_stored_fact(spark, path)
     keys = source.select(S.KEY)
     hit = stored.select(S.KEY, DAY).join(F.broadcast(keys) if small else keys, S.KEY, "left_semi")
-    hit_days = {r[0] for r in hit.select(DAY).distinct().collect()}
+    # One job gives the days of the matched rows and the merge counts: per key
+    # first (rows and days), then one summary row; the day set is bounded by
+    # the calendar, the per-key rows never reach the driver.
+    day_text = F.coalesce(F.col(DAY).cast("string"), F.lit(NULL_PARTITION))
+    per_key = hit.groupBy(S.KEY).agg(F.count(F.lit(1)).alias("n"), F.collect_set(day_text).alias("days"))
+    exploded = per_key.select("n", F.posexplode("days").alias("pos", "day"))
+    summary = exploded.agg(
+        F.coalesce(F.sum(F.when(F.col("pos") == 0, F.col("n"))), F.lit(0)).alias("updated_rows"),
+        F.count_if(F.col("pos") == 0).alias("matched_keys"),
+        F.collect_set("day").alias("days"),
+    ).first()
+    hit_days = {None if d == NULL_PARTITION else date.fromisoformat(d) for d in summary["days"]}
     touched = source_days | hit_days
     result = {"touched_days": _sorted_days(touched), "emptied_days": []}
     if with_counts:
-        counts = merge_counts(read_fact(spark, path), source, broadcast_source=small).first()
-        result.update(counts.asDict())
+        inserted = int(stats["rows"]) - int(summary["matched_keys"])
+        updated = int(summary["updated_rows"])
+        result.update(updated_rows=updated, inserted_rows=inserted, affected_rows=updated + inserted)
     if not touched:
         return result
 
