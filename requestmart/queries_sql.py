@@ -101,7 +101,7 @@ def _latest(typed_sql: str, order: str = _DEDUP_ORDER) -> str:
     ) WHERE rn = 1"""
 
 
-def _merge(source_sql: str, only_if_newer: bool = False) -> str:
+def _merge(source_sql: str, only_if_newer: bool = False, target_sql: str = "SELECT * FROM request_fact") -> str:
     cond = "TRUE"
     if only_if_newer:
         cond = "s.etl_extracted_at IS NOT NULL AND (t.etl_extracted_at IS NULL OR s.etl_extracted_at > t.etl_extracted_at)"
@@ -109,7 +109,7 @@ def _merge(source_sql: str, only_if_newer: bool = False) -> str:
                       for c in S.FACT_COLUMNS)
     return f"""
 WITH src AS ({source_sql}),
-tgt AS (SELECT {FACT_COLS} FROM request_fact)
+tgt AS (SELECT {FACT_COLS} FROM ({target_sql}))
 SELECT {picks} FROM tgt t LEFT JOIN src s ON t.unique_key = s.unique_key
 UNION ALL
 SELECT {FACT_COLS} FROM src s WHERE NOT EXISTS (SELECT 1 FROM tgt t WHERE t.unique_key = s.unique_key)
@@ -471,3 +471,39 @@ def _backfill_source(first: date, last: date) -> str:
 
 
 DAILY_BATCH_BACKFILL_SQL = _merge(_backfill_source(Q.FIRST_DAY, Q.LAST_DAY))
+
+
+# ---------------------------------------------------------------- messages and stream jobs
+
+_PAYLOAD = """
+SELECT message_id, publish_time, data, txt,
+       coalesce(CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT' END, FALSE) AS ok
+FROM (SELECT message_id, publish_time, data, try(decode(data)) AS txt FROM request_messages)
+"""
+
+
+def _decoded(received_at: datetime) -> str:
+    fields = ", ".join(f"json_extract_string(txt, '$.{c}') AS {c}" for c in S.BUSINESS_COLUMNS)
+    return f"""
+SELECT {fields}, '{S.DEFAULT_DATASET_ID}' AS source_dataset_id,
+       substr(nullif(json_extract_string(txt, '$.created_date'), ''), 1, 10) AS source_partition_date,
+       coalesce(nullif(json_extract_string(txt, '$.streamed_at_utc'), ''), {_text(received_at)}) AS etl_extracted_at_utc
+FROM ({_PAYLOAD}) WHERE ok
+"""
+
+
+DECODE_REQUEST_MESSAGES_SQL = _decoded(Q.RECEIVED_AT)
+STREAM_LAND_MESSAGES_SQL = DECODE_REQUEST_MESSAGES_SQL
+QUARANTINE_BAD_MESSAGES_SQL = f"SELECT message_id, publish_time, data FROM ({_PAYLOAD}) WHERE NOT ok"
+
+
+def _session_source(received_at: datetime, loaded_at: datetime) -> str:
+    staging = f"SELECT {RAW_COLS} FROM stream_staging UNION ALL SELECT {RAW_COLS} FROM ({_decoded(received_at)})"
+    typed = f"SELECT {typed_select()} FROM ({staging})"
+    return f"SELECT *, {_instant(loaded_at)} AS etl_loaded_at, 'streaming' AS ingestion_source FROM ({_latest(typed)})"
+
+
+STREAM_SESSION_SQL = _merge(_session_source(Q.RECEIVED_AT, Q.STREAM_LOADED_AT))
+LOAD_BOTH_FEEDS_SQL = _merge(
+    _session_source(Q.RECEIVED_AT, Q.STREAM_LOADED_AT), target_sql=DAILY_BATCH_BACKFILL_SQL
+)

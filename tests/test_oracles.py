@@ -12,7 +12,8 @@ NAMES = sorted(
 )
 # Jobs that write tables are slower; they run on the smallest tables only.
 JOBS = {"write_raw_lake", "read_raw_lake", "load_daily_staging", "write_fact_partitioned", "ensure_fact_tables",
-        "publish_dashboard_view", "daily_batch_run", "daily_batch_backfill"}
+        "publish_dashboard_view", "daily_batch_run", "daily_batch_backfill", "stream_land_messages",
+        "stream_session", "load_both_feeds"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
