@@ -21,10 +21,19 @@ def hour_boundaries(end: Column, start: Column) -> Column:
     return (F.lit(24) * days + F.hour(end) - F.hour(start)).cast("long")
 
 
+def utc_wallclock(instant: Column) -> Column:
+    """The UTC wall-clock time of an instant, computed from epoch microseconds."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.to_date(utc_wallclock(instant))
+
+
 def iso_utc_text(instant: Column) -> Column:
     """Render an instant as ``YYYY-MM-DDTHH:MM:SS.ffffff+00:00``."""
-    wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    return F.concat(F.date_format(utc_wallclock(instant), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
 def iso_utc_literal(instant: datetime) -> str:

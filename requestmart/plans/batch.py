@@ -16,11 +16,13 @@ instead of once per day.
 from __future__ import annotations
 
 from collections.abc import Callable
+import uuid
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from requestmart import schema as S
 from requestmart.functions.timecalc import iso_utc_text
@@ -35,10 +37,27 @@ from requestmart.sources.warehouse import (
     persist_upsert,
     read_fact,
     read_staging,
+    table_exists,
 )
 
 DayInstant = Callable[[Column], Column]
 
+# One row per day of a batch run, appended to the warehouse's report table.
+REPORT_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("extracted_rows", T.LongType()),
+    T.StructField("staging_total_rows", T.LongType()),
+    T.StructField("staging_distinct_keys", T.LongType()),
+    T.StructField("staging_null_keys", T.LongType()),
+    T.StructField("staging_passed", T.BooleanType()),
+    T.StructField("warehouse_day_rows", T.LongType()),
+    T.StructField("warehouse_passed", T.BooleanType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
 
 class BatchStopped(RuntimeError):
     """A run that stopped before its merge; the fact is unchanged."""
@@ -62,12 +81,39 @@ class DayResult:
 class BatchReport:
     days: list[DayResult] = field(default_factory=list)
     merge: dict | None = None
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
     def failed_days(self) -> list[DayResult]:
         return [d for d in self.days if d.status in ("empty", "rejected")]
 
 
+def save_report(spark: SparkSession, warehouse: Warehouse, report: BatchReport) -> None:
+    """Append one row per day of ``report`` to the warehouse's report table."""
+    now = datetime.now(timezone.utc)
+    rows = []
+    for d in report.days:  # one row per day of the run: bounded
+        sg, wg = d.staging_gate or {}, d.warehouse_gate or {}
+        rows.append((report.run_id, d.day, d.status, d.reason, d.extracted_rows, sg.get("total_rows"),
+                     sg.get("distinct_keys"), sg.get("null_keys"), sg.get("passed"), wg.get("fact_day_rows"),
+                     wg.get("passed"), now))
+    spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("append").parquet(warehouse.batch_reports)
+
+
+def read_reports(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).parquet(warehouse.batch_reports)
+
+
+def merged_days(spark: SparkSession, warehouse: Warehouse, first: date, last: date) -> set[date]:
+    """Days of ``[first, last]`` that an earlier run already merged into the fact."""
+    if not table_exists(spark, warehouse.batch_reports, REPORT_SCHEMA):
+        return set()
+    rows = read_reports(spark, warehouse).where(
+        (F.col("status") == "merged") & F.col("day").between(F.lit(first), F.lit(last))
+    ).select("day").distinct().collect()  # at most one row per day
+    return {r[0] for r in rows}
+
+
 def instant_after_day(offset: timedelta) -> DayInstant:
     """Per-day instant ``D 00:00 UTC + offset`` as a column expression."""
     micros = int(offset.total_seconds() * 1_000_000)
@@ -177,6 +223,7 @@ def run_days(
     existing_fact: DataFrame | None = None,
     strict: bool = False,
     warehouse_gates: bool = True,
+    skip_days: set[date] | frozenset = frozenset(),
 ) -> BatchReport:
     """Extract, land, stage, gate and merge every created day in ``[first, last]``.
 
@@ -189,15 +236,19 @@ def run_days(
     report = BatchReport()
 
     window = range_window_scan(source, first, last)
+    if skip_days:
+        window = window.where(~F.col("window_day").isin(sorted(skip_days)))
     counts = {r["window_day"]: r["n"] for r in
               window.groupBy("window_day").agg(F.count(F.lit(1)).alias("n")).collect()}
     for offset in range((last - first).days + 1):
         d = first + timedelta(days=offset)
-        report.days.append(DayResult(day=d, extracted_rows=int(counts.get(d, 0))))
+        if d not in skip_days:
+            report.days.append(DayResult(day=d, extracted_rows=int(counts.get(d, 0))))
     for r in report.days:
         if r.extracted_rows == 0:
             r.status, r.reason = "empty", "no upstream records were created on this day"
     if strict and report.failed_days:
+        save_report(spark, warehouse, report)
         raise BatchStopped(report.failed_days[0].reason, report)
 
     day_col = F.col("window_day")
@@ -210,7 +261,10 @@ def run_days(
     ).select(*S.SOURCE_COLUMNS, *S.LINEAGE_COLUMNS)
     write_raw_lake(stamped, warehouse.lake)
 
-    landed = read_raw_lake_range(spark, warehouse.lake, first, last)
+    run_days_text = [r.day.isoformat() for r in report.days if r.status != "empty"]
+    landed = read_raw_lake_range(spark, warehouse.lake, first, last).where(
+        F.col("source_partition_date").isin(run_days_text)
+    )
     load_staging(landed, warehouse.daily_staging)
     staged = read_staging(spark, warehouse.daily_staging)
 
@@ -224,11 +278,13 @@ def run_days(
                       if not (r.staging_gate or {}).get(c)]
             r.status, r.reason = "rejected", "staging gate failed: " + ", ".join(failed)
     if strict and report.failed_days:
+        save_report(spark, warehouse, report)
         raise BatchStopped(report.failed_days[0].reason, report)
 
     passing = [r.day for r in report.days if r.status == "pending"]
     ensure_fact_table(spark, warehouse.fact, existing_fact)
     if not passing:
+        save_report(spark, warehouse, report)
         return report
 
     passing_text = [d.isoformat() for d in passing]
@@ -245,6 +301,7 @@ def run_days(
         for r in report.days:
             if r.day in gates_after:
                 r.warehouse_gate = gates_after[r.day]
+    save_report(spark, warehouse, report)
     return report
 
 
@@ -275,14 +332,19 @@ def run_backfill(
     extract_after: timedelta = DEFAULT_EXTRACT_AFTER,
     load_after: timedelta = DEFAULT_LOAD_AFTER,
     existing_fact: DataFrame | None = None,
+    resume: bool = True,
 ) -> BatchReport:
     """The daily run for every day of ``[first, last]``; failing days are skipped and reported.
 
     Each day D is extracted at ``D + extract_after`` and loaded at
-    ``D + load_after`` (UTC). Rerunning after an interruption gives the same
-    fact, since merging the same versions again changes nothing.
+    ``D + load_after`` (UTC). Every day's outcome and gates are appended to
+    the warehouse's report table. With ``resume``, days an earlier run
+    already merged are not run again; merging a day twice would change
+    nothing anyway, since the same versions with the same instants win again.
     """
+    done = merged_days(spark, warehouse, first, last) if resume else set()
     return run_days(
         spark, source, warehouse, first, last, dataset_id,
         instant_after_day(extract_after), instant_after_day(load_after), existing_fact, strict=False,
+        skip_days=frozenset(done),
     )

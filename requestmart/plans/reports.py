@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestmart.functions.parsing import parse_wallclock
+from requestmart.functions.timecalc import utc_date
+from requestmart.operators.messages import with_decode_flag
 
 # Relative rank error of the quantile sketch: 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -198,3 +200,37 @@ def closures_missed_by_batch(fact: DataFrame, source: DataFrame, key: str = "uni
         key, F.col("status").alias("fact_status"), "created_at"
     )
     return open_rows.join(upstream, key, "inner").select(key, "fact_status", "created_at", "upstream_closed_at")
+
+
+def quarantine_rate_by_day(messages: DataFrame) -> DataFrame:
+    """Deliveries per UTC publish day: how many were undecodable and how many were redeliveries."""
+    flagged = with_decode_flag(messages)
+    per_message = flagged.groupBy(utc_date(F.col("publish_time")).alias("publish_day"), "message_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("__decodable")).alias("bad")
+    )
+    return per_message.groupBy("publish_day").agg(
+        F.sum("n").cast("long").alias("deliveries"),
+        F.sum("bad").cast("long").alias("quarantined"),
+        F.count(F.lit(1)).cast("long").alias("distinct_messages"),
+        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("redeliveries"),
+        F.round(F.sum("bad") / F.sum("n"), 6).alias("quarantined_share"),
+    )
+
+
+def due_date_compliance_by_agency(fact: DataFrame) -> DataFrame:
+    """Per agency, of the reported requests with a due time: closed on time, closed late, still open.
+
+    Rows follow the reporting view (a creation time is required); a closure
+    exactly at the due time counts as on time.
+    """
+    rows = fact.where(F.col("created_at").isNotNull() & F.col("due_at").isNotNull())
+    closed, due = F.col("closed_at"), F.col("due_at")
+    on_time = F.count_if(closed.isNotNull() & (closed <= due))
+    closed_n = F.count(closed)
+    return rows.groupBy("agency").agg(
+        F.count(F.lit(1)).cast("long").alias("with_due"),
+        on_time.cast("long").alias("closed_on_time"),
+        F.count_if(closed > due).cast("long").alias("closed_late"),
+        F.count_if(closed.isNull()).cast("long").alias("open_with_due"),
+        F.round(on_time / F.nullif(closed_n, F.lit(0)), 6).alias("on_time_share"),
+    )

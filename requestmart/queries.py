@@ -256,6 +256,14 @@ def closures_missed_by_batch(spark, data_dir):
     return reports.closures_missed_by_batch(fact(spark, data_dir), source(spark, data_dir))
 
 
+def quarantine_rate_by_day(spark, data_dir):
+    return reports.quarantine_rate_by_day(messages_table(spark, data_dir))
+
+
+def due_date_compliance_by_agency(spark, data_dir):
+    return reports.due_date_compliance_by_agency(fact(spark, data_dir))
+
+
 def join_calendar(spark, data_dir):
     return calendar_joined(spark, data_dir)
 
@@ -380,3 +388,11 @@ def load_both_feeds(spark, data_dir, first: date = FIRST_DAY, last: date = LAST_
         earlier_staging=stream_staging_table(spark, data_dir),
     )
     return wh.read_fact(spark, w.fact)
+
+
+def backfill_day_report(spark, data_dir, first: date = FIRST_DAY, last: date = LAST_DAY):
+    """Run the backfill and return its per-day outcome: status, reason and gate figures."""
+    w = _warehouse(spark, "backfill_day_report")
+    report = batch.run_backfill(spark, source(spark, data_dir), w, first, last,
+                                existing_fact=tables.read_table(spark, data_dir, "request_fact"))
+    return batch.read_reports(spark, w).where(F.col("run_id") == report.run_id).drop("run_id", "recorded_at")

@@ -507,3 +507,25 @@ STREAM_SESSION_SQL = _merge(_session_source(Q.RECEIVED_AT, Q.STREAM_LOADED_AT))
 LOAD_BOTH_FEEDS_SQL = _merge(
     _session_source(Q.RECEIVED_AT, Q.STREAM_LOADED_AT), target_sql=DAILY_BATCH_BACKFILL_SQL
 )
+
+
+# ---------------------------------------------------------------- added reports
+
+QUARANTINE_RATE_BY_DAY_SQL = f"""
+WITH p AS (SELECT CAST(timezone('UTC', publish_time) AS DATE) AS publish_day, message_id, ok FROM ({_PAYLOAD})),
+m AS (SELECT publish_day, message_id, count(*) AS n, count(*) FILTER (WHERE NOT ok) AS bad
+      FROM p GROUP BY publish_day, message_id)
+SELECT publish_day, sum(n)::BIGINT AS deliveries, sum(bad)::BIGINT AS quarantined,
+       count(*)::BIGINT AS distinct_messages, (sum(n) - count(*))::BIGINT AS redeliveries,
+       round(sum(bad) / sum(n), 6) AS quarantined_share
+FROM m GROUP BY publish_day
+"""
+
+DUE_DATE_COMPLIANCE_BY_AGENCY_SQL = """
+SELECT agency, count(*)::BIGINT AS with_due,
+       count(*) FILTER (WHERE closed_at <= due_at)::BIGINT AS closed_on_time,
+       count(*) FILTER (WHERE closed_at > due_at)::BIGINT AS closed_late,
+       count(*) FILTER (WHERE closed_at IS NULL)::BIGINT AS open_with_due,
+       round(count(*) FILTER (WHERE closed_at <= due_at) / nullif(count(closed_at), 0), 6) AS on_time_share
+FROM request_fact WHERE created_at IS NOT NULL AND due_at IS NOT NULL GROUP BY agency
+"""

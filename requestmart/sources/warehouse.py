@@ -62,6 +62,10 @@ class Warehouse:
     def checkpoints(self) -> str:
         return f"{self.root}/_checkpoints"
 
+    @property
+    def batch_reports(self) -> str:
+        return f"{self.root}/batch_day_reports"
+
 
 def table_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
     """Whether a Parquet table is stored at ``path`` (no schema inference when ``schema`` is given)."""

@@ -124,3 +124,30 @@ def test_stream_session_merges_once_and_counts(spark, scratch):
     fact = sorted((r.unique_key, r.status, r.ingestion_source) for r in read_fact(spark, w.fact).collect())
     assert fact == [("1", "Closed", "streaming"), ("1", "Closed", "streaming"), ("2", "Open", None),
                     ("5", "Open", "streaming")]
+
+
+def test_backfill_resume_and_reports(spark, scratch):
+    start = fact_rows(spark, [("7", "Old", 1, 1), ("9", "Open", 1, 1)])
+    whole = Warehouse(f"{scratch}/whole")
+    batch.run_backfill(spark, days_source(spark), whole, date(2024, 1, 1), date(2024, 1, 5), existing_fact=start)
+    resumed = Warehouse(f"{scratch}/resumed")
+    batch.run_backfill(spark, days_source(spark), resumed, date(2024, 1, 1), date(2024, 1, 2), existing_fact=start)
+    second = batch.run_backfill(spark, days_source(spark), resumed, date(2024, 1, 1), date(2024, 1, 5))
+    assert [d.day.day for d in second.days] == [3, 4, 5]
+    assert fact_set(spark, resumed.fact) == fact_set(spark, whole.fact)
+    reports = batch.read_reports(spark, whole).collect()
+    by_day = {r.day.day: r for r in reports}
+    assert by_day[4].status == "rejected" and "keys_unique" in by_day[4].reason
+    assert by_day[5].status == "empty" and by_day[1].warehouse_passed is not None
+
+
+def test_published_view_follows_the_fact(spark, scratch):
+    from requestmart.plans.dashboard import publish_view
+    from requestmart.sources.warehouse import ensure_fact_table, persist_upsert
+
+    path = f"{scratch}/fact"
+    ensure_fact_table(spark, path, fact_rows(spark, [("1", "Open", 1, 1)]))
+    view = publish_view(spark, path, "vw_test_requests")
+    assert [r.status for r in view.collect()] == ["Open"]
+    persist_upsert(spark, path, fact_rows(spark, [("1", "Closed", 2, 1), ("2", "Open", 2, 3)]))
+    assert sorted(r.status for r in spark.table("vw_test_requests").collect()) == ["Closed", "Open"]
