@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from requestmart import schema as S
 from requestmart.functions.timecalc import iso_utc_text
 from requestmart.operators import conform, dedup, messages, paging, quality, upsert as up
-from requestmart.plans import batch, calendar, dashboard, reports
+from requestmart.plans import batch, calendar, dashboard, merges, reports
 from requestmart.session import new_run_folder
 from requestmart.sources import lake, tables, warehouse as wh
 from requestmart.streaming import landing
@@ -114,8 +114,8 @@ def dashboard_view(spark, data_dir):
 
 # ---------------------------------------------------------------- merges
 
-def merge_stream_feed(spark, data_dir):
-    return up.upsert(fact(spark, data_dir), stream_source(spark, data_dir))
+def merge_stream_feed(spark, data_dir, loaded_at: datetime = STREAM_LOADED_AT):
+    return merges.merge_stream(fact(spark, data_dir), stream_staging_table(spark, data_dir), loaded_at)
 
 
 def upsert_if_newer(spark, data_dir):
@@ -130,15 +130,10 @@ def stale_stream_overwrites(spark, data_dir):
     return up.stale_overwrites(fact(spark, data_dir), stream_source(spark, data_dir))
 
 
-def batch_source(spark, data_dir, day: date = DAY, dataset_id: str = S.DEFAULT_DATASET_ID,
-                 extracted_at: datetime = EXTRACTED_AT, loaded_at: datetime = LOADED_AT) -> DataFrame:
+def merge_batch_feed(spark, data_dir, day: date = DAY, dataset_id: str = S.DEFAULT_DATASET_ID,
+                     extracted_at: datetime = EXTRACTED_AT, loaded_at: datetime = LOADED_AT):
     staged = stamp_lineage(spark, data_dir, day, dataset_id, extracted_at)
-    latest = dedup.latest_per_key(conform.drop_null_keys(conform.typed_projection(staged)))
-    return conform.stamp_load(latest, S.BATCH, loaded_at)
-
-
-def merge_batch_feed(spark, data_dir, day: date = DAY):
-    return up.upsert(fact(spark, data_dir), batch_source(spark, data_dir, day))
+    return merges.merge_batch(fact(spark, data_dir), staged, loaded_at)
 
 
 # ---------------------------------------------------------------- quality

@@ -143,6 +143,11 @@ def ensure_stream_staging(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Rebuild a table at ``path`` from a query result (used for the calendar dimension)."""
+    rows.write.mode("overwrite").parquet(path)
+
+
 def load_staging(rows: DataFrame, path: str) -> None:
     """Replace the daily staging table with ``rows`` (created if absent)."""
     rows.select(*S.RAW_COLUMNS).write.mode("overwrite").parquet(path)

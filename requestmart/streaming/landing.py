@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
-from requestmart.operators.conform import drop_null_keys, stamp_load, typed_projection
-from requestmart.operators.dedup import latest_per_key
 from requestmart.operators.messages import decoded_columns, with_decode_flag
+from requestmart.plans.merges import merge_source
 from requestmart.session import checkpoint_root
 from requestmart.sources.warehouse import Warehouse, ensure_fact_table, persist_upsert
 
@@ -89,7 +88,7 @@ def read_stream_staging(spark: SparkSession, staging_path: str, earlier: DataFra
 
 def stream_merge_source(staging: DataFrame, loaded_at: datetime) -> DataFrame:
     """Typed, keyed, newest-version rows of the staging history, tagged as the stream feed."""
-    return stamp_load(latest_per_key(drop_null_keys(typed_projection(staging))), S.STREAMING, loaded_at)
+    return merge_source(staging, S.STREAMING, loaded_at)
 
 
 def run_stream_session(
