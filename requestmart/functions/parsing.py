@@ -18,7 +18,7 @@ _DATE = r"(\d{4}-\d{2}-\d{2})"
 _TIME = r"(\d{2}:\d{2}:\d{2})"
 # Up to microseconds are kept; finer digits cannot be stored.
 _FRACTION = r"(?:(\.\d{1,6})\d*)?"
-_OFFSET = r"(Z|[+-]\d{2}:\d{2}|[+-]\d{4})"
+_OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)"
 
 # Wall-clock text: a date, optionally followed by 'T' or a space, a time, an
 # optional fraction and an optional zone offset, which is ignored.
@@ -29,7 +29,7 @@ _WALL_CANONICAL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
 # Instant text: as above, but the offset is honoured and its absence means UTC.
 _INSTANT_NO_OFFSET = rf"^{_DATE}[T ]{_TIME}{_FRACTION}\z"
 _INSTANT_WITH_OFFSET = rf"^{_DATE}[T ]{_TIME}{_FRACTION}{_OFFSET}\z"
-_INSTANT_CANONICAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2}|[+-]\d{4})\z"
+_INSTANT_CANONICAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}(?::?\d{2})?)\z"
 
 # A decimal number with optional sign, fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"

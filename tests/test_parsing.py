@@ -14,6 +14,9 @@ WALLCLOCK_CASES = [
     ("2024-01-01T10:59:00.123456789", datetime(2024, 1, 1, 10, 59, 0, 123456)),
     ("2024-01-01T10:59:00+05:00", datetime(2024, 1, 1, 10, 59)),
     ("2024-01-01T10:59:00Z", datetime(2024, 1, 1, 10, 59)),
+    ("2024-01-01T10:59:00-03", datetime(2024, 1, 1, 10, 59)),
+    ("2024-01-01T10:59:00+0530", datetime(2024, 1, 1, 10, 59)),
+    ("2024-01-01T10:59:00+5", None),
     ("1900-01-01T00:00:00.000", datetime(1900, 1, 1)),
     ("2024-02-29T02:31:11.000", datetime(2024, 2, 29, 2, 31, 11)),
     ("2024-02-30T00:00:00.000", None),
@@ -43,6 +46,8 @@ INSTANT_CASES = [
     ("2024-05-01T17:18:24Z", datetime(2024, 5, 1, 17, 18, 24)),
     ("2024-05-01T17:18:24", datetime(2024, 5, 1, 17, 18, 24)),
     ("2024-05-01 17:18:24-0100", datetime(2024, 5, 1, 18, 18, 24)),
+    ("2024-05-01T17:18:24+05", datetime(2024, 5, 1, 12, 18, 24)),
+    ("2024-05-01", datetime(2024, 5, 1)),
     ("2024-02-30T00:00:00+00:00", None),
     ("yesterday", None),
     ("", None),
