@@ -61,7 +61,13 @@ def most_recent(source: DataFrame, n: int = 100, key: str = S.KEY) -> DataFrame:
     m = n
     while True:
         cut = readable.select(_T, key).orderBy(*order).offset(m - 1).limit(1).first()
-        candidates = readable if cut is None else readable.where(_ahead_or_tied(t, k, cut[0], cut[1]))
+        if cut is None:
+            candidates = readable
+        else:
+            # Readable texts start with their date, so this text bound is implied by
+            # the exact test and lets the scan skip row groups of older days.
+            not_older = F.col("created_date") >= F.lit(cut[0].date().isoformat())
+            candidates = readable.where(not_older & _ahead_or_tied(t, k, cut[0], cut[1]))
         distinct = candidates.dropDuplicates()
         if cut is None or distinct.count() >= n:
             break

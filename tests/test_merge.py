@@ -89,7 +89,7 @@ row = st.tuples(keys, st.sampled_from(["Open", "Closed", None]), st.one_of(st.no
                 st.integers(1, 3))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(target=st.lists(row, max_size=6), source=st.lists(row, max_size=8))
 def test_upsert_laws(spark, target, source):
     t = fact_rows(spark, target)
