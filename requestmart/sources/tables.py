@@ -29,14 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_messages_stream(spark: SparkSession, folder: str, file_glob: str = "*") -> DataFrame:
+def read_messages_stream(spark: SparkSession, folder: str, file_glob: str = "*",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Broker deliveries arriving as Parquet files in ``folder``, as a stream.
 
     Any other streaming source with ``message_id``, ``publish_time`` and
-    ``data`` columns can take its place.
+    ``data`` columns can take its place. ``max_files_per_trigger`` bounds the
+    size of each micro-batch.
     """
-    return (
-        spark.readStream.schema(S.MESSAGE_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(S.MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

@@ -151,3 +151,20 @@ def test_published_view_follows_the_fact(spark, scratch):
     assert [r.status for r in view.collect()] == ["Open"]
     persist_upsert(spark, path, fact_rows(spark, [("1", "Closed", 2, 1), ("2", "Open", 2, 3)]))
     assert sorted(r.status for r in spark.table("vw_test_requests").collect()) == ["Closed", "Open"]
+
+
+def test_micro_batch_size_does_not_change_landed_rows(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    for i in range(4):
+        write_messages(spark, inbox, [(f"m{i}", payload(str(i), "Open", "2024-06-01T00:00:00+00:00")),
+                                      (f"x{i}", b"[1]")])
+    outcomes = []
+    for files in (None, 1):
+        w = Warehouse(f"{scratch}/wh{files}")
+        stream = tables.read_messages_stream(spark, inbox, max_files_per_trigger=files)
+        landing.land_messages(stream, w.stream_staging, w.quarantine, f"{w.checkpoints}/landing")
+        staged = sorted(map(tuple, landing.read_stream_staging(spark, w.stream_staging).collect()))
+        bad = sorted(r.message_id for r in spark.read.parquet(w.quarantine).collect())
+        outcomes.append((staged, bad))
+    assert outcomes[0] == outcomes[1]
+    assert len(outcomes[0][0]) == 4 and outcomes[0][1] == ["x0", "x1", "x2", "x3"]

@@ -42,3 +42,15 @@ def test_dedup_combines_before_shuffle(spark, data_root):
 def test_reports_read_only_needed_columns(spark, data_root):
     text = plan(queries.status_counts(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<created_at:timestamp_ntz,status:string>" in text
+
+
+def test_merge_reads_only_touched_days(spark, scratch):
+    from datetime import date
+
+    from requestmart.sources.warehouse import _day_filter, ensure_fact_table, read_stored_fact
+    from test_merge import fact_rows
+
+    path = f"{scratch}/fact"
+    ensure_fact_table(spark, path, fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, 2)]))
+    text = plan(read_stored_fact(spark, path).where(_day_filter([date(2024, 1, 2), None])))
+    assert "PartitionFilters: [" in text and "created_day" in text.split("PartitionFilters: [")[1].split("]")[0]
