@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, in DuckDB's dialect.
+"""Expected results of the named queries, stated as DuckDB SQL.
 
 Each constant states, over the same four input tables registered as views,
 what one query of :mod:`requestmart.queries` must return with its default

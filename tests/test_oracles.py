@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it, on the small and the odd tables."""
+"""Every query whose expected result is stated in SQL matches it, on the small and the odd tables."""
 
 import pytest
 
