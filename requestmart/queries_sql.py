@@ -4,8 +4,9 @@ Each constant states, over the same four input tables registered as views,
 what one query of :mod:`requestmart.queries` must return with its default
 parameters. The SQL is written the straightforward way (window ranks, plain
 joins), independently of the Spark plans, so comparing the two checks the
-Spark implementation. Queries whose result SQL cannot state (sketches,
-streams, JSON payload text) have no constant here.
+Spark implementation. Queries whose result SQL cannot state exactly (the
+sketch-based estimates, and encoded payloads that compare as JSON rather
+than as text) have no constant here.
 """
 
 from __future__ import annotations
