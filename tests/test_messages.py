@@ -76,3 +76,25 @@ def test_encode_round_trip(spark):
     msgs = spark.createDataFrame([("x", None, value.encode("utf-8"))], S.MESSAGE_SCHEMA)
     back = decode_messages(msgs, "other", R).first()
     assert (back.unique_key, back.city, back.closed_date, back.source_dataset_id) == ("1", "São Paulo 中", None, "other")
+
+
+def test_table_round_trip(spark, data_root):
+    """Encoding every upstream row and decoding it again gives back its fields exactly."""
+    from requestmart import queries
+
+    data_dir = f"{data_root}/odd"
+    source = queries.source(spark, data_dir)
+    encoded = queries.encode_messages(spark, data_dir)
+    msgs = encoded.select(
+        F.lit("m").alias("message_id"), F.lit(None).cast("timestamp").alias("publish_time"),
+        F.col("value").cast("binary").alias("data"),
+    )
+    decoded = decode_messages(msgs, "sr7k-q2vd", R)
+    assert quarantine_messages(msgs).count() == 0
+    want = source.select(
+        *S.BUSINESS_COLUMNS,
+        F.lit("sr7k-q2vd").alias("source_dataset_id"),
+        F.substring(F.nullif(F.col("created_date"), F.lit("")), 1, 10).alias("source_partition_date"),
+        F.lit("2024-07-01T00:00:00.000000+00:00").alias("etl_extracted_at_utc"),
+    )
+    assert decoded.exceptAll(want).count() == 0 and want.exceptAll(decoded).count() == 0
