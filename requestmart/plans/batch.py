@@ -20,7 +20,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,39 +166,88 @@ def _gate_rows(staged: DataFrame, expected: dict[date, int]) -> dict[date, dict]
     return out
 
 
-def _warehouse_gates(staged: DataFrame, fact: DataFrame, days: list[date]) -> dict[date, dict]:
-    """Warehouse gate of every merged day: two grouped aggregates and one fact profile.
+def _fact_snapshot(fact: DataFrame) -> tuple[DataFrame, dict]:
+    """What the warehouse gates need of the fact before a merge, materialized.
 
-    The whole-fact checks are the same for every day, so the fact is profiled
-    once, not once per day.
+    Per (key, partition day): rows and rows without a creation time; plus the
+    whole-fact profile. The per-key part is checkpointed because the fact is
+    about to be rewritten.
     """
-    whole = key_profile(fact).first()
+    groups = fact.groupBy(S.KEY, "source_partition_date").agg(
+        F.count(F.lit(1)).alias("n0"), F.count_if(F.col("created_at").isNull()).alias("c0")
+    ).checkpoint(eager=True)
+    profile = key_profile(fact).first().asDict()
+    return groups, profile
+
+
+def _warehouse_gates(staged: DataFrame, typed: DataFrame, snapshot: tuple[DataFrame, dict],
+                     days: list[date]) -> dict[date, dict]:
+    """The warehouse gate of every merged day, as it stood right after that day's merge.
+
+    A key's rows change only on the days its batch carries it: they all take
+    that day's version (one row for a new key, every existing copy otherwise).
+    So the gate of day D follows from per-key change events up to D: one
+    window over at most one event per key and day, one aggregate per day, and
+    a running sum over the (bounded) list of days on the driver.
+    """
+    groups, base = snapshot
     k = F.col(S.KEY)
-    staged_keys = (
-        staged.where(k.isNotNull())
-        .select(F.to_date(F.col("source_partition_date")).alias("day"), S.KEY).distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("staging_keys"), F.lit(0).alias("fact_day_rows"))
-    )
-    fact_days = (
-        fact.where(F.col("source_partition_date").isin(days))
-        .groupBy(F.col("source_partition_date").alias("day"))
-        .agg(F.lit(0).alias("staging_keys"), F.count(F.lit(1)).alias("fact_day_rows"))
+    day = F.col("source_partition_date")
+    # The winning version of each key on each day; created_at ranks right after
+    # the version, so the winner's created_at is the greatest among the rows
+    # with the greatest version.
+    winners = typed.where(k.isNotNull() & day.isin(days)).groupBy(S.KEY, "source_partition_date").agg(
+        F.max(F.struct("etl_extracted_at", "created_at"))["created_at"].isNull().cast("long").alias("null_now")
     )
-    per_day = staged_keys.unionByName(fact_days).groupBy("day").agg(
-        F.sum("staging_keys").alias("staging_keys"), F.sum("fact_day_rows").alias("fact_day_rows")
+    per_key = groups.where(k.isNotNull()).groupBy(S.KEY).agg(F.sum("n0").alias("m0"), F.sum("c0").alias("c0"))
+    events = winners.join(per_key, S.KEY, "left").fillna(0, ["m0", "c0"])
+    order = Window.partitionBy(S.KEY).orderBy("source_partition_date")
+    rows = F.when(F.col("m0") > 0, F.col("m0")).otherwise(F.lit(1))
+    first = F.row_number().over(order) == 1
+    events = events.withColumns({
+        "rows": rows,
+        "first": first,
+        "null_before": F.lag("null_now").over(order),
+    })
+    delta = F.col("rows") * F.col("null_now") - F.when(
+        F.col("first"), F.col("c0")).otherwise(F.col("rows") * F.col("null_before"))
+    by_day = {
+        r["source_partition_date"]: r
+        for r in events.groupBy("source_partition_date").agg(
+            F.sum("rows").alias("event_rows"),
+            F.sum(delta).alias("null_delta"),
+            F.count_if(F.col("first") & (F.col("m0") == 0)).alias("new_keys"),
+        ).collect()  # one row per merged day
+    }
+    first_day = events.where("first").select(S.KEY, F.col("source_partition_date").alias("first_day"))
+    untouched = groups.join(first_day, S.KEY, "left").where(
+        F.col("first_day").isNull() | (F.col("first_day") > day)
     )
-    counts = {r["day"]: r for r in per_day.collect()}  # one row per merged day: bounded
-    staged_keys = {d: r["staging_keys"] for d, r in counts.items()}
-    day_rows = {d: r["fact_day_rows"] for d, r in counts.items()}
+    initial_rows = {
+        r["source_partition_date"]: r["n"]
+        for r in untouched.where(day.isin(days)).groupBy("source_partition_date").agg(
+            F.sum("n0").alias("n")).collect()  # one row per merged day
+    }
+    staged_keys = {
+        r["day"]: r["n"]
+        for r in staged.where(k.isNotNull()).select(F.to_date(day).alias("day"), S.KEY).distinct()
+        .groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per day
+    }
     out = {}
-    for d in days:
+    rows_total, distinct, nulls_created = base["total_rows"], base["distinct_keys"], base["null_created_at"]
+    for d in sorted(days):
+        ev = by_day.get(d)
+        if ev is not None:
+            rows_total += ev["new_keys"]
+            distinct += ev["new_keys"]
+            nulls_created += ev["null_delta"]
         gate = {
             "staging_keys": int(staged_keys.get(d, 0)),
-            "fact_day_rows": int(day_rows.get(d, 0)),
-            "fact_rows": whole["total_rows"],
-            "fact_distinct_keys": whole["distinct_keys"],
-            "fact_null_keys": whole["null_keys"],
-            "fact_null_created_at": whole["null_created_at"],
+            "fact_day_rows": int((ev["event_rows"] if ev is not None else 0) + initial_rows.get(d, 0)),
+            "fact_rows": int(rows_total),
+            "fact_distinct_keys": int(distinct),
+            "fact_null_keys": int(base["null_keys"]),
+            "fact_null_created_at": int(nulls_created),
         }
         gate["has_keys"] = gate["staging_keys"] > 0
         gate["day_count_matches"] = gate["staging_keys"] == gate["fact_day_rows"]
@@ -291,13 +340,14 @@ def run_days(
     typed = typed_projection(staged.where(F.col("source_partition_date").isin(passing_text)))
     latest = latest_per_key(drop_null_keys(typed), order_first=("source_partition_date",))
     merged_source = stamp_load(latest, S.BATCH, loaded_at(F.col("source_partition_date")))
+    snapshot = _fact_snapshot(read_fact(spark, warehouse.fact)) if warehouse_gates else None
     report.merge = persist_upsert(spark, warehouse.fact, merged_source)
     for r in report.days:
         if r.status == "pending":
             r.status = "merged"
 
     if warehouse_gates:
-        gates_after = _warehouse_gates(staged, read_fact(spark, warehouse.fact), passing)
+        gates_after = _warehouse_gates(staged, typed, snapshot, passing)
         for r in report.days:
             if r.day in gates_after:
                 r.warehouse_gate = gates_after[r.day]

@@ -63,15 +63,19 @@ def test_backfill_equals_day_by_day(spark, scratch):
                                 existing_fact=start)
     assert [d.status for d in report.days] == ["merged", "merged", "merged", "rejected", "empty"]
     step = Warehouse(f"{scratch}/step")
+    step_gates = {}
     for offset in range(5):
         d = date(2024, 1, 1) + timedelta(days=offset)
         x = datetime(d.year, d.month, d.day, tzinfo=UTC) + batch.DEFAULT_EXTRACT_AFTER
         l = datetime(d.year, d.month, d.day, tzinfo=UTC) + batch.DEFAULT_LOAD_AFTER
         try:
-            batch.run_daily_batch(spark, days_source(spark), step, d, x, l, existing_fact=start)
+            daily = batch.run_daily_batch(spark, days_source(spark), step, d, x, l, existing_fact=start)
+            step_gates[d] = daily.days[0].warehouse_gate
         except batch.BatchStopped:
             pass
     assert fact_set(spark, bulk.fact) == fact_set(spark, step.fact)
+    # Each day's warehouse gate is the one a day-by-day run reports right after that day.
+    assert {d.day: d.warehouse_gate for d in report.days if d.status == "merged"} == step_gates
     seven = [r for r in fact_set(spark, bulk.fact) if r[0] == "7"]
     assert seven == [("7", "C", "2024-01-03 09:00:00", "2024-01-04 06:00:00", "batch")]
 
@@ -168,3 +172,31 @@ def test_micro_batch_size_does_not_change_landed_rows(spark, scratch):
         outcomes.append((staged, bad))
     assert outcomes[0] == outcomes[1]
     assert len(outcomes[0][0]) == 4 and outcomes[0][1] == ["x0", "x1", "x2", "x3"]
+
+
+def test_backfill_gates_follow_each_day_with_odd_fact(spark, scratch):
+    from pyspark.sql import functions as F
+
+    source = days_source(spark).unionByName(source_rows(spark, [("9", "2024-01-02T05:00:00.000", None, "N")]))
+    start = fact_rows(spark, [("7", "Old", 1, 1), ("7", "Old", 1, 1), ("9", "Open", 1, None), ("8", "Open", 1, 2)])
+    start = start.withColumn(
+        "source_partition_date",
+        F.when(F.col("unique_key") == "9", F.lit(date(2024, 1, 2)))
+        .when(F.col("unique_key") == "8", F.lit(date(2024, 1, 3))),
+    )
+    bulk = Warehouse(f"{scratch}/bulk")
+    report = batch.run_backfill(spark, source, bulk, date(2024, 1, 1), date(2024, 1, 3), existing_fact=start)
+    step = Warehouse(f"{scratch}/step")
+    step_gates = {}
+    for offset in range(3):
+        d = date(2024, 1, 1) + timedelta(days=offset)
+        x = datetime(d.year, d.month, d.day, tzinfo=UTC) + batch.DEFAULT_EXTRACT_AFTER
+        l = datetime(d.year, d.month, d.day, tzinfo=UTC) + batch.DEFAULT_LOAD_AFTER
+        daily = batch.run_daily_batch(spark, source, step, d, x, l, existing_fact=start)
+        step_gates[d] = daily.days[0].warehouse_gate
+    assert fact_set(spark, bulk.fact) == fact_set(spark, step.fact)
+    bulk_gates = {d.day: d.warehouse_gate for d in report.days}
+    assert bulk_gates == step_gates
+    assert step_gates[date(2024, 1, 1)]["fact_null_created_at"] == 1
+    assert step_gates[date(2024, 1, 2)]["fact_null_created_at"] == 0
+    assert step_gates[date(2024, 1, 3)]["fact_day_rows"] == 4
