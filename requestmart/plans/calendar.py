@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
+from requestmart.sources.warehouse import replace_table
 
 DEFAULT_FIRST_DAY = date(2020, 1, 1)
 DEFAULT_LAST_DAY = date(2030, 12, 31)
@@ -89,3 +90,14 @@ def calendar_dimension(spark: SparkSession, first: date = DEFAULT_FIRST_DAY,
     spine = date_spine(spark, first, last)
     out = spine.select(*[cols[name].alias(name) for name in S.CALENDAR_COLUMNS])
     return out.orderBy("dt_y_m_d")
+
+
+def publish_calendar(spark: SparkSession, path: str, first: date = DEFAULT_FIRST_DAY,
+                     last: date = DEFAULT_LAST_DAY) -> DataFrame:
+    """Rebuild the stored calendar table at ``path`` and return it as stored.
+
+    Rebuilding replaces the whole table, so a changed range never leaves
+    stale days behind.
+    """
+    replace_table(calendar_dimension(spark, first, last).coalesce(1), path)
+    return spark.read.parquet(path).orderBy("dt_y_m_d")

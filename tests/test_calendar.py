@@ -77,3 +77,12 @@ def test_matches_dense_rank_sql(spark):
 def test_reversed_range_is_rejected(spark):
     with pytest.raises(ValueError):
         date_spine(spark, date(2024, 1, 2), date(2024, 1, 1))
+
+
+def test_published_calendar_replaces_the_table(spark, scratch):
+    from requestmart.plans.calendar import publish_calendar
+
+    path = f"{scratch}/dim_date"
+    assert publish_calendar(spark, path).count() == 4018
+    again = publish_calendar(spark, path, date(2024, 1, 1), date(2024, 1, 31))
+    assert again.count() == 31 and again.columns == list(S.CALENDAR_COLUMNS)
