@@ -1,7 +1,6 @@
 """Batch and stream jobs: stops, reruns, backfill order, restarts."""
 
 import json
-import shutil
 from datetime import date, datetime, timedelta, timezone
 
 import pytest

@@ -3,7 +3,6 @@
 import random
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from requestmart.operators.paging import most_recent, ordered_page
 from test_storage import source_rows

@@ -5,7 +5,6 @@ import gzip
 import os
 from datetime import date, datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
