@@ -15,6 +15,7 @@ version order, so the merge never runs inside the stream.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -66,10 +67,12 @@ def land_messages(
         return writer.start(path)
 
     queries = [start(good, staging_path, "staging"), start(bad, quarantine_path, "quarantine")]
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
         for q in queries:
-            finished = q.awaitTermination(timeout_seconds) if timeout_seconds is not None else q.awaitTermination()
-            if finished is False:
+            if deadline is None:
+                q.awaitTermination()
+            elif q.awaitTermination(max(0.0, deadline - time.monotonic())) is False:
                 q.stop()
     finally:
         for q in queries:

@@ -1,6 +1,8 @@
 """Batch and stream jobs: stops, reruns, backfill order, restarts."""
 
+import glob
 import json
+import time
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -41,6 +43,8 @@ def test_daily_run_stops_and_reruns(spark, scratch):
     x, l = datetime(2024, 1, 3, 5, tzinfo=UTC), datetime(2024, 1, 3, 6, tzinfo=UTC)
     with pytest.raises(batch.BatchStopped):
         batch.run_daily_batch(spark, days_source(spark), w, date(2024, 1, 9), x, l, existing_fact=start)
+    # An empty day stops before anything is landed.
+    assert not glob.glob(f"{w.lake}/*")
     with pytest.raises(batch.BatchStopped) as stop:
         batch.run_daily_batch(spark, days_source(spark), w, date(2024, 1, 4), x, l, existing_fact=start)
     assert "keys_unique" in str(stop.value)
@@ -199,3 +203,15 @@ def test_backfill_gates_follow_each_day_with_odd_fact(spark, scratch):
     assert step_gates[date(2024, 1, 1)]["fact_null_created_at"] == 1
     assert step_gates[date(2024, 1, 2)]["fact_null_created_at"] == 0
     assert step_gates[date(2024, 1, 3)]["fact_day_rows"] == 4
+
+
+def test_time_bounded_session_stops(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    w = Warehouse(f"{scratch}/wh")
+    write_messages(spark, inbox, [("a", payload("1", "Open", "2024-06-01T00:00:00+00:00"))])
+    start = time.monotonic()
+    landing.land_messages(tables.read_messages_stream(spark, inbox), w.stream_staging, w.quarantine,
+                          f"{w.checkpoints}/landing", available_now=False, timeout_seconds=12)
+    assert time.monotonic() - start < 60
+    assert not [q for q in spark.streams.active]
+    assert [r.unique_key for r in landing.read_stream_staging(spark, w.stream_staging).collect()] == ["1"]
