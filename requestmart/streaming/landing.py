@@ -72,7 +72,9 @@ def land_messages(
         for q in queries:
             if deadline is None:
                 q.awaitTermination()
-            elif q.awaitTermination(max(0.0, deadline - time.monotonic())) is False:
+                continue
+            remaining = deadline - time.monotonic()
+            if remaining <= 0 or q.awaitTermination(remaining) is False:
                 q.stop()
     finally:
         for q in queries:
