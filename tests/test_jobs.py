@@ -215,3 +215,22 @@ def test_time_bounded_session_stops(spark, scratch):
     assert time.monotonic() - start < 60
     assert not [q for q in spark.streams.active]
     assert [r.unique_key for r in landing.read_stream_staging(spark, w.stream_staging).collect()] == ["1"]
+
+
+def test_backfill_day_report_query(spark, data_root):
+    from requestmart import queries
+
+    data_dir = f"{data_root}/sf0.001"
+    rows = queries.backfill_day_report(spark, data_dir).collect()
+    assert len(rows) == (queries.LAST_DAY - queries.FIRST_DAY).days + 1
+    assert {r.status for r in rows} <= {"merged", "empty", "rejected"}
+    gates = {r.day: r for r in queries.staging_gate_by_day(spark, data_dir).collect()}
+    for r in rows:
+        gate = gates[r.day]
+        if not gate.is_non_empty:
+            assert r.status == "empty" and r.extracted_rows == 0
+        elif gate.passed:
+            assert r.status == "merged" and r.warehouse_passed is not None
+            assert r.staging_total_rows == gate.total_rows == r.extracted_rows
+        else:
+            assert r.status == "rejected" and r.reason.startswith("staging gate failed")
