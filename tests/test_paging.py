@@ -51,3 +51,20 @@ def test_ordered_page_positions(spark):
     page = [(r.row_position, r.unique_key) for r in ordered_page(df, 2, 2).collect()]
     assert page == [(3, "5"), (4, "1")]
     assert ordered_page(df, 5, 10).count() == 0
+
+
+def test_keyset_pages_follow_page_order(spark):
+    from requestmart.operators.paging import page_after
+
+    rows = [(str(k), f"2024-01-01T10:{m:02d}:00.000", None, c) for k, m, c in
+            [(5, 1, "b"), (3, 1, "a"), (4, 0, "z"), (1, 2, None), (2, 2, "a"), (None, 2, "q"), ("", 0, None)]]
+    df = source_rows(spark, rows)
+    want = [r.unique_key for r in ordered_page(df, 0, 100).collect()]
+    got, last = [], None
+    while True:
+        page = page_after(df, last, 2).collect()
+        if not page:
+            break
+        got += [r.unique_key for r in page]
+        last = page[-1]
+    assert got == want
