@@ -103,3 +103,13 @@ def test_older_fact_gains_ingestion_source(spark, scratch):
     assert read_fact(spark, path).count() == 1
     w = Warehouse(scratch)
     assert w.fact.startswith(scratch)
+
+
+def test_merge_into_new_empty_fact(spark, scratch):
+    path = f"{scratch}/fact"
+    assert ensure_fact_table(spark, path)
+    assert read_fact(spark, path).count() == 0
+    result = persist_upsert(spark, path, fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, None)]),
+                            with_counts=True)
+    assert (result["updated_rows"], result["inserted_rows"]) == (0, 2)
+    assert sorted(r.unique_key for r in read_fact(spark, path).collect()) == ["1", "2"]
