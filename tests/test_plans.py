@@ -54,3 +54,13 @@ def test_merge_reads_only_touched_days(spark, scratch):
     ensure_fact_table(spark, path, fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, 2)]))
     text = plan(read_stored_fact(spark, path).where(_day_filter([date(2024, 1, 2), None])))
     assert "PartitionFilters: [" in text and "created_day" in text.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_keyset_page_is_a_filter_and_bounded_top_n(spark, data_root):
+    from requestmart.operators.paging import page_after
+
+    day = queries.day_window_scan(spark, f"{data_root}/sf0.001")
+    last = day.limit(1).collect()[0]
+    text = plan(page_after(day, last, 10))
+    assert "TakeOrderedAndProject(limit=10" in text
+    assert "Join" not in text.split("== Physical Plan ==")[1]
