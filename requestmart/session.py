@@ -1,21 +1,19 @@
 """Session construction and the shared working folder.
 
 Jobs that persist tables or cut lineage need a folder every executor can
-reach. That folder is the cluster's ``spark.checkpoint.dir``; it is read from
-the session and only chosen here when the session runs in local mode and
-nothing was configured.
+reach. That folder is the cluster's ``spark.checkpoint.dir``, which a session
+takes when it starts; it is never chosen here.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "requestmart",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the pipeline relies on.
 
     UTC session zone (instants render the same everywhere), adaptive query
@@ -34,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "requestmart",
         .config("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -42,21 +42,11 @@ def build_session(master: str | None = None, app_name: str = "requestmart",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, scratch copies and job tables."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    if not configured:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a folder shared by all executors"
+            "spark.checkpoint.dir is not set; start the session with a folder shared by all executors"
         )
-    folder = tempfile.mkdtemp(prefix="requestmart-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    try:
-        spark.sparkContext.setCheckpointDir(folder)
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect) only need the setting.
-        pass
-    return folder
+    return configured.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:

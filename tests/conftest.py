@@ -18,12 +18,9 @@ def data_root() -> str:
 def spark():
     from requestmart.session import build_session
 
-    session = build_session("local[4]", app_name="requestmart-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="requestmart-tests", shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="requestmart-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="requestmart-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
