@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestmart.llm import kneser_ney, packing, repeats, sharding
+from requestmart.llm import jaccard, kneser_ney, packing, repeats, sharding
 
 SHARDS = 40
 ROW_BYTES = 16  # what a row takes besides its text
@@ -66,3 +66,8 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = packing.pack(_table(spark, data_dir, "documents"), tokenizer, END_OF_TEXT)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id among those it is linked to by 80 % equal five-word shingles."""
+    return jaccard.link_by_shingles(_table(spark, data_dir, "documents"))
