@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestmart.llm import jaccard, kneser_ney, packing, repeats, sharding
+from requestmart.llm import jaccard, kneser_ney, packing, repeats, sharding, warc
 
 SHARDS = 40
 ROW_BYTES = 16  # what a row takes besides its text
@@ -71,3 +71,15 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest id among those it is linked to by 80 % equal five-word shingles."""
     return jaccard.link_by_shingles(_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives written from all pages hold for each; a revisit's payload is that of its response."""
+    records = warc.archive_pages(_table(spark, data_dir, "pages")).select(
+        "page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("long").alias("own_bytes"),
+        F.sha2("payload", 256).alias("own_digest")).checkpoint()
+    targets = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
+        F.first("own_bytes").alias("target_bytes"), F.first("own_digest").alias("target_digest"))
+    return records.join(targets, "refers_to", "left").select(
+        "page_id", F.coalesce("own_bytes", "target_bytes").alias("payload_bytes"),
+        F.coalesce("own_digest", "target_digest").alias("payload_digest"), "record_type", "refers_to")
