@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestmart.llm import jaccard, kneser_ney, packing, repeats, sharding, warc
+from requestmart.llm import jaccard, kneser_ney, lattice, packing, repeats, sharding, warc
 
 SHARDS = 40
 ROW_BYTES = 16  # what a row takes besides its text
@@ -83,3 +83,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.join(targets, "refers_to", "left").select(
         "page_id", F.coalesce("own_bytes", "target_bytes").alias("payload_bytes"),
         F.coalesce("own_digest", "target_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector with the number of near-equal ones of its label and the smallest id it is linked to."""
+    return lattice.link_by_cosine(_table(spark, data_dir, "embeddings"))
