@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestmart.llm import jaccard, kneser_ney, lattice, packing, repeats, sharding, warc
+from requestmart.llm import (decontaminate, jaccard, kneser_ney, lattice, packing, repeats, sharding, toxicity,
+                             warc)
 
 SHARDS = 40
 ROW_BYTES = 16  # what a row takes besides its text
@@ -88,3 +89,19 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector with the number of near-equal ones of its label and the smallest id it is linked to."""
     return lattice.link_by_cosine(_table(spark, data_dir, "embeddings"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold passages of benchmark items, with these items; one row for each such document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_benchmark_items(docs, _table(spark, data_dir, "benchmark"))
+    return found.where(F.size("benchmark_items") > 0).select("doc_id", "benchmark_items")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0).select("doc_id", "toxic")
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    scored = model.score(docs, keep_text=False)
+    return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

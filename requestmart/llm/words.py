@@ -22,6 +22,8 @@ LONG_WORD_BYTES = 256
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(WHITESPACE)] = True
+# Letters and digits of ASCII and all bytes of other characters; the rest separates plain words.
+_NOT_PLAIN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 # The lowest n bytes of a little-endian 64-bit word.
@@ -81,8 +83,11 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def read_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of an array of strings; a null text has none. ``lower`` folds A-Z only."""
+def read_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Find the words of an array of strings; a null text has none.
+
+    ``lower`` folds A-Z only. ``plain`` ends words at ASCII punctuation too.
+    """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1] \
         if len(texts) else np.zeros(1, np.int64)
@@ -93,7 +98,7 @@ def read_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = _LOWER[data]
     offsets = offsets - low
-    inside = ~_IS_SPACE[data[:-8]]
+    inside = ~(_NOT_PLAIN if plain else _IS_SPACE)[data[:-8]]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
