@@ -25,7 +25,7 @@ from requestmart.session import new_run_folder
 
 PACKED = "bucket int, keys binary, numbers binary"
 # A task holds at most about this many pairs before it packs them.
-HOLD = 1_500_000
+HOLD = 1_000_000
 # Pairs that one range of a table should receive.
 RANGE_PAIRS = 2_000_000
 
@@ -84,17 +84,26 @@ def gathered(pairs: Iterable[tuple[np.ndarray, np.ndarray]], hold: int = HOLD) -
         if len(keys):
             held.append((keys, numbers))
         if sum(len(k) for k, _ in held) >= hold:
-            yield np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held])
-            held = []
+            yield _joined(held)
     if held:
-        yield np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held])
+        yield _joined(held)
+
+
+def _joined(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a list in two arrays; empties the list, so that memory holds them once."""
+    out = np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held])
+    held.clear()
+    return out
 
 
 def packed(pairs: Iterable[tuple[np.ndarray, np.ndarray]], ranges: int, how: np.ufunc) -> Iterator[pa.RecordBatch]:
     """Merge pairs inside the task and hand them out as one row for each range."""
-    for keys, numbers in gathered(pairs):
+    def rows(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
         keys, numbers = merged(keys, numbers, how)
-        yield pack(keys, numbers, range_of(keys, ranges))
+        return pack(keys, numbers, range_of(keys, ranges))
+
+    # Nothing of a portion is kept while the next one is gathered.
+    return (rows(*portion) for portion in gathered(pairs))
 
 
 def unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

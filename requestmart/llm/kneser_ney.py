@@ -26,7 +26,7 @@ from requestmart.llm import words as W
 ORDER = 2
 START, END = np.uint64(1), np.uint64(2)
 # n-grams that a task gathers before it merges them.
-HOLD = 3_000_000
+HOLD = 1_500_000
 BASE_SMOOTHING = 0.1
 SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 WHITESPACE = b" \t\n\v\f\r"
 # Texts are handled in slices of about this many bytes, which bounds the arrays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Longer words are rare and hashed one by one.
 LONG_WORD_BYTES = 256
 
