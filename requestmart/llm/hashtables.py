@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from requestmart.session import new_run_folder
 
-PACKED = "bucket int, keys binary, numbers binary"
+PACKED = "bucket int, keys binary, runs binary, numbers binary"
 # A task holds at most about this many pairs before it packs them.
 HOLD = 1_000_000
 # Pairs that one range of a table should receive.
@@ -66,15 +66,26 @@ def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values, all first bytes first: the bytes that hardly vary then compress to nothing."""
+    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _values(planes: pa.Scalar, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def pack(keys: np.ndarray, numbers: np.ndarray, where: np.ndarray) -> pa.RecordBatch:
-    """One row for each range, from pairs that are sorted by their range."""
+    """One row for each range, from pairs that are sorted by their range; equal neighbouring keys are stored once."""
     own, begin = np.unique(where, return_index=True)
-    cuts = list(zip(begin, [*begin[1:], len(keys)]))
-    return pa.RecordBatch.from_arrays([
-        pa.array(own, pa.int32()),
-        pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
-        pa.array([np.ascontiguousarray(numbers[a:b].T).tobytes() for a, b in cuts], pa.binary()),
-    ], names=["bucket", "keys", "numbers"])
+    rows = []
+    for low, high in zip(begin, [*begin[1:], len(keys)]):
+        part = keys[low:high]
+        head = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        rows.append((_planes(part[head]), _planes(np.diff(head, append=len(part))), _planes(numbers[low:high].T.ravel())))
+    columns = list(zip(*rows)) or [[]] * 3
+    return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
+                                      names=["bucket", "keys", "runs", "numbers"])
 
 
 def gathered(pairs: Iterable[tuple[np.ndarray, np.ndarray]], hold: int = HOLD) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -108,8 +119,8 @@ def packed(pairs: Iterable[tuple[np.ndarray, np.ndarray]], ranges: int, how: np.
 
 def unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of packed rows, one below the other."""
-    keys = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["keys"]]
-    numbers = [np.frombuffer(x.as_buffer(), dtype=np.int64).reshape(width, -1).T for x in table["numbers"]]
+    keys = [np.repeat(_values(k, np.uint64), _values(r, np.int64)) for k, r in zip(table["keys"], table["runs"])]
+    numbers = [_values(x, np.int64).reshape(width, -1).T for x in table["numbers"]]
     return np.concatenate(keys), np.concatenate(numbers)
 
 

@@ -25,19 +25,21 @@ from requestmart.llm import words as W
 
 ORDER = 2
 START, END = np.uint64(1), np.uint64(2)
+# n-grams hold the upper 40 bits of their words' hashes, which moves less and still tells words apart.
+SHORTEN = np.uint64(24)
 # n-grams that a task gathers before it merges them.
 HOLD = 1_500_000
 BASE_SMOOTHING = 0.1
 SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
-def tokens_of(words: W.Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(words: W.Words, order: int, shorten: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """All texts' tokens, each text led by ``order - 1`` start marks; and where the real tokens are."""
     counts = words.counts()
     begin = np.concatenate(([0], np.cumsum(counts + order)))
     tokens = np.full(begin[-1], START)
     at = np.arange(len(words.starts)) + words.owner() * order + order - 1
-    tokens[at] = words.hashes()
+    tokens[at] = words.hashes() >> SHORTEN if shorten else words.hashes()
     tokens[begin[1:] - 1] = END
     real = np.ones(len(tokens), dtype=bool)
     for i in range(order - 1):
@@ -138,10 +140,11 @@ class KneserNey:
             for batch in batches:
                 for part in W.slices(batch, text_column):
                     words = W.read_words(part[text_column], lower=True)
-                    tokens, at = tokens_of(words, order)
+                    tokens, at = tokens_of(words, order, shorten=True)
+                    whole, _ = tokens_of(words, 1)
                     lengths = words.counts() + 1
                     begin = np.cumsum(lengths) - lengths
-                    known, counts = self.words.find(tokens[at])
+                    known, counts = self.words.find(whole)
                     base = np.log10((counts[:, 0] + BASE_SMOOTHING) / (n + BASE_SMOOTHING * (v + 1)))
                     yield pa.RecordBatch.from_arrays([
                         *part.columns, pa.array(lengths, pa.int64()),
@@ -175,7 +178,7 @@ def train(docs: DataFrame, text_column: str = "text", order: int = ORDER) -> Kne
     def grams(batches):
         for batch in batches:
             for part in W.slices(batch, text_column):
-                tokens, at = tokens_of(W.read_words(part[text_column], lower=True), order)
+                tokens, at = tokens_of(W.read_words(part[text_column], lower=True), order, shorten=True)
                 rest = [tokens[at - i].view(np.int64) for i in range(order - 2, -1, -1)]
                 yield contexts(tokens, at, order), np.stack([np.ones(len(at), np.int64), *rest], axis=1)
 
@@ -204,7 +207,7 @@ def _count_level(rows: DataFrame, k: int, folder: str, ranges: int, few: int) ->
         order = np.argsort(whole)
         table.write_range(bucket, whole[order], counts[order][:, None])
         head = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        sums = H.pack(keys[head], _kinds(counts, head), H.range_of(keys[head], few))
+        sums = H.pack(keys[head], _kinds(counts, head), H.range_of(keys[head], ranges))
         one = np.ones(len(keys), np.int64)
         if k == 2:
             words, times = H.merged(numbers[:, 1].view(np.uint64), one[:, None], np.add)
@@ -223,10 +226,10 @@ def _count_level(rows: DataFrame, k: int, folder: str, ranges: int, few: int) ->
                  *batch.columns], names=["kind", "seen", *batch.schema.names]))
         return pa.Table.from_batches(out)
 
-    spark = rows.sparkSession
+    spark, packed = rows.sparkSession, ["bucket", "keys", "runs", "numbers"]
     rows.groupBy("bucket").applyInArrow(count, part).write.parquet(f"file://{folder}/parts")
     parts = spark.read.parquet(f"file://{folder}/parts")
     entries, *seen = parts.agg(*(F.coalesce(F.sum(F.get("seen", F.lit(i))), F.lit(0)) for i in range(5))).first()
     table.entries = entries
-    sums = H.build(parts.where("kind = 'context'").select("bucket", "keys", "numbers"), f"{folder}/contexts", few, 4, np.add)
-    return Level(table, sums, _discounts(seen)), parts.where("kind = 'lower'").select("bucket", "keys", "numbers")
+    sums = H.build(parts.where("kind = 'context'").select(*packed), f"{folder}/contexts", ranges, 4, np.add)
+    return Level(table, sums, _discounts(seen)), parts.where("kind = 'lower'").select(*packed)
