@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestmart.llm.words import return_memory
 from requestmart.session import new_run_folder
 
 PACKED = "bucket int, keys binary, runs binary, numbers binary"
 # A task holds at most about this many pairs before it packs them.
 HOLD = 1_000_000
 # Pairs that one range of a table should receive.
-RANGE_PAIRS = 2_000_000
+RANGE_PAIRS = 1_000_000
 
 
 def mounted_folder(spark: SparkSession, label: str) -> str:
@@ -119,6 +120,7 @@ def packed(pairs: Iterable[tuple[np.ndarray, np.ndarray]], ranges: int, how: np.
 
 def unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of packed rows, one below the other."""
+    return_memory()
     keys = [np.repeat(_values(k, np.uint64), _values(r, np.int64)) for k, r in zip(table["keys"], table["runs"])]
     numbers = [_values(x, np.int64).reshape(width, -1).T for x in table["numbers"]]
     return np.concatenate(keys), np.concatenate(numbers)

@@ -10,7 +10,8 @@ A shingle may stand in a large part of all documents, mostly near copies of each
 other. So pairs are not listed outright: first every node is compared with one
 node of its group, and every group with one group for each shingle and size
 class. What this links is taken together, and only pairs of groups whose members
-are still apart are then expanded and compared. Sets are compared in full.
+are still apart, and whose repeated shingles could suffice, are then expanded
+and compared. Sets are compared in full.
 """
 
 from __future__ import annotations
@@ -139,22 +140,30 @@ def link_by_shingles(docs: DataFrame, id_column: str = "doc_id", text_column: st
     nodes = described.groupBy("node").agg(
         F.min("id").alias("id"), F.min(F.struct("file", "at", "shared", "n")).alias("set"),
         F.min(F.xxhash64("n", "prefix")).alias("group")).checkpoint()
-    heads = nodes.groupBy("group").agg(F.min("node").alias("head"))
-    grouped = nodes.join(heads, "group")
-    prefixes = (described.select("node", "n", "prefix").join(heads.select(F.col("head").alias("node"), "group"), "node")
-                .groupBy("group").agg(F.min("node").alias("head"), F.min("n").alias("n"), F.min("prefix").alias("prefix")))
+    # The fewer shingles a set has to itself, the likelier it is what others were copied from.
+    own = F.col("set")["n"] - F.col("set")["shared"]
+    nodes = nodes.withColumn("own", own / F.col("set")["n"])
+    heads = nodes.groupBy("group").agg(F.min(F.struct("own", "node")).alias("first")).select("group", F.col("first.node").alias("head"), "first.own")
+    grouped = nodes.drop("own").join(heads, "group")
+    prefixes = (described.select("node", "n", "prefix").join(heads.select(F.col("head").alias("node"), "group", "own"), "node")
+                .groupBy("group").agg(F.min("node").alias("head"), F.min("own").alias("own"), F.min("n").alias("n"), F.min("prefix").alias("prefix")))
     # Sizes in one class differ by less than a fifth, so its sets can overlap enough.
-    index = prefixes.select("group", "head", "n", F.floor(F.log("n") / F.log(F.lit(100 / percent))).alias("class"),
+    index = prefixes.select("group", "head", "own", "n", F.floor(F.log("n") / F.log(F.lit(100 / percent))).alias("class"),
                             F.explode("prefix").alias("shingle")).checkpoint()
 
+    # Sets can't share more than the repeated shingles of either, nor more than either has. With the smallest
+    # sizes and the largest numbers of repeated shingles, this also rules out whole groups.
+    most = "least(shared_a, shared_b)"
+    able = f"100 * {most} >= {percent} * greatest(n_a + n_b - {most}, n_a, n_b)"
+
     def verified(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             ends = nodes.select(F.col("node").alias(side), *(F.col("set")[c].alias(f"{c}_{side}") for c in ("file", "at", "shared", "n")))
             pairs = pairs.join(ends, side)
-        pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        return pairs.mapInArrow(lambda parts: _overlap(parts, f"{folder}/sets", percent), "a long, b long")
+        return pairs.where(able).mapInArrow(lambda parts: _overlap(parts, f"{folder}/sets", percent), "a long, b long")
 
-    hubs = index.groupBy("shingle", "class").agg(F.min("head").alias("hub"))
+    hubs = (index.groupBy("shingle", "class").agg(F.min(F.struct("own", "head")).alias("first"))
+            .select("shingle", "class", F.col("first.head").alias("hub")))
     near = (grouped.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b"))
             .union(index.join(hubs, ["shingle", "class"]).where("head != hub").select(F.col("hub").alias("a"), F.col("head").alias("b")))
             .distinct())
@@ -163,21 +172,19 @@ def link_by_shingles(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     # Groups whose members still lie apart: pairs of them by shingle, by way of the components that meet there.
     placed = (grouped.join(joined, "node", "left").select("node", "group", F.coalesce("component", "node").alias("part"),
-                                                          F.col("set")["n"].alias("n")))
-    inside = placed.groupBy("group", "part").agg(F.min("n").alias("n"))
+                                                          F.col("set")["n"].alias("n"), F.col("set")["shared"].alias("shared")))
+    inside = placed.groupBy("group", "part").agg(F.min("n").alias("n"), F.max("shared").alias("shared"))
     meeting = index.select("shingle", "group").join(inside, "group").checkpoint()
-    parts = meeting.groupBy("shingle", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    parts = meeting.groupBy("shingle", "part").agg(F.min("n").alias("n"), F.max("shared").alias("shared"))
     several = parts.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1").select("shingle")
     parts = parts.join(several, "shingle").checkpoint()
     side = lambda df, x, on=(): df.select(*on, *(F.col(c).alias(f"{c}_{x}") for c in df.columns if c not in on))
-    apart = (side(parts, "a", ["shingle"]).join(side(parts, "b", ["shingle"]), "shingle")
-             .where(f"part_a < part_b and 100 * least_a <= {10000 / percent} * most_b and 100 * least_b <= {10000 / percent} * most_a"))
+    apart = side(parts, "a", ["shingle"]).join(side(parts, "b", ["shingle"]), "shingle").where(f"part_a < part_b and {able}")
     meet = lambda x: side(meeting, x, ["shingle"])
     groups = (apart.select("shingle", "part_a", "part_b").join(meet("a"), ["shingle", "part_a"]).join(meet("b"), ["shingle", "part_b"])
-              .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-              .select("group_a", "part_a", "group_b", "part_b").distinct())
+              .where(able).select("group_a", "part_a", "group_b", "part_b").distinct())
     # The same holds inside a group whose first node isn't close to all others.
-    torn = side(inside, "a").join(side(inside, "b"), F.expr("group_a = group_b and part_a < part_b"))
+    torn = side(inside, "a").join(side(inside, "b"), F.expr(f"group_a = group_b and part_a < part_b and {able}"))
     groups = groups.union(torn.select("group_a", "part_a", "group_b", "part_b"))
     members = placed.select("group", "part", "node")
     rest = (groups.join(side(members, "a"), ["group_a", "part_a"]).join(side(members, "b"), ["group_b", "part_b"])

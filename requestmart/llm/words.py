@@ -8,6 +8,8 @@ the texts themselves are never split into Python strings.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -112,8 +114,20 @@ def read_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Wor
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def return_memory() -> None:
+    """Make this process give large freed arrays back to the system at once.
+
+    Spark keeps Python workers for later tasks, so what they hold on to adds up on a machine.
+    """
+    if sys.platform == "linux" and not getattr(sys, "_returns_memory", False):
+        ctypes.CDLL(None).mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
+        pa.set_memory_pool(pa.system_memory_pool())
+        sys._returns_memory = True
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``SLICE_BYTES`` together."""
+    return_memory()
     size = np.array(pa.compute.binary_length(batch[column].cast(pa.large_string())).fill_null(0), dtype=np.int64)
     run = np.cumsum(size) // SLICE_BYTES
     edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
