@@ -20,7 +20,7 @@ PAYLOAD_SCHEMA = T.StructType(
     + [T.StructField("streamed_at_utc", T.StringType(), True)]
 )
 
-_TEXT = "__text"
+_PAYLOAD = "__payload"
 _OK = "__decodable"
 
 
@@ -43,20 +43,22 @@ def payload_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True for text holding exactly one JSON object (``{}`` included).
+def parse_payload(text: Column) -> Column:
+    """The fields of a text that is exactly one valid JSON object (``{}`` included), else NULL.
 
-    ``json_object_keys`` rejects arrays, scalars, ``null``, blanks and broken
-    JSON; the anchors reject text before the opening or after the closing
-    brace, which the parser would otherwise ignore.
+    Spark's parser stops at the end of the first value. Read as the only
+    element of an array and as a field of an object, the text fails if
+    anything else follows, or if it holds what JSON doesn't allow.
     """
-    framed = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*\z")
-    return F.coalesce(F.json_object_keys(text).isNotNull() & framed, F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), strict)
+    alone = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when((F.size(one) == 1) & alone, F.get(one, F.lit(0)))
 
 
 def with_decode_flag(messages: DataFrame) -> DataFrame:
-    text = payload_text(F.col("data"))
-    return messages.withColumn(_TEXT, text).withColumn(_OK, is_json_object(F.col(_TEXT)))
+    parsed = messages.withColumn(_PAYLOAD, parse_payload(payload_text(F.col("data"))))
+    return parsed.withColumn(_OK, F.col(_PAYLOAD).isNotNull())
 
 
 def decode_messages(messages: DataFrame, dataset_id: str, received_at: datetime | None = None) -> DataFrame:
@@ -73,8 +75,7 @@ def decode_messages(messages: DataFrame, dataset_id: str, received_at: datetime
 
 
 def decoded_columns(flagged: DataFrame, dataset_id: str, received_at: datetime | None) -> DataFrame:
-    p = F.from_json(F.col(_TEXT), PAYLOAD_SCHEMA).alias("p")
-    parsed = flagged.select(p)
+    parsed = flagged.select(F.col(_PAYLOAD).alias("p"))
     receipt = (
         F.lit(iso_utc_literal(received_at)) if received_at is not None else iso_utc_text(F.current_timestamp())
     )

@@ -36,36 +36,41 @@ def ordered_page(day_rows: DataFrame, offset: int = 0, limit: int = 50_000, key:
     return page.select(position.cast("long").alias("row_position"), *day_rows.columns)
 
 
-def _sort_key(df: DataFrame, key: str = S.KEY) -> F.Column:
-    """The page order as one orderable struct (NULL key last, other NULL texts first)."""
-    texts = [f.name for f in df.schema.fields if f.name not in (key, "created_date", _T)
-             and f.dataType.simpleString() == "string"]
+def _sort_key(df: DataFrame, key: str) -> F.Column:
+    """The page order as one orderable struct over all columns (NULL key last, other NULLs first)."""
+    rest = [f for f in df.schema.fields if f.name not in (key, _T)]
+    text = lambda f: F.col(f.name) if f.dataType.simpleString() == "string" else F.to_json(F.struct(f.name))
     return F.struct(
         parse_wallclock(F.col("created_date")).alias("t"),
         F.col(key).isNull().alias("key_missing"),
         F.col(key).alias("k"),
-        *[F.col(c).alias(f"c{i}") for i, c in enumerate(texts)],
+        *[text(f).alias(f"c{i}") for i, f in enumerate(rest)],
     )
 
 
-def page_after(day_rows: DataFrame, last_row=None, limit: int = 50_000, key: str = S.KEY) -> DataFrame:
+def page_after(day_rows: DataFrame, last_row=None, limit: int = 50_000, key: str = S.KEY, returned: int = 1) -> DataFrame:
     """The ``limit`` rows that follow ``last_row`` (a row of the previous page) in page order.
 
-    Keyset paging: each task keeps at most ``limit`` rows past the cursor,
-    however deep the page, where offset paging keeps ``offset + limit``.
-    Rows equal to the cursor in every ordering column are interchangeable
-    with it and are not repeated.
+    ``returned`` says how many rows equal to ``last_row`` the pages so far
+    held, since a day may repeat whole rows; ``count_returned`` keeps it.
+    Each task keeps at most ``limit + returned`` rows past the cursor, however
+    deep the page, where offset paging keeps ``offset + limit``.
     """
     order = _sort_key(day_rows, key)
-    rows = day_rows
-    if last_row is not None:
-        # The cursor's sort key, evaluated once, becomes a literal of the filter.
-        one = day_rows.sparkSession.createDataFrame([last_row], day_rows.schema).select(order.alias("c"))
-        struct_type = one.schema["c"].dataType
-        values = one.first()["c"]
-        cursor = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(struct_type.fields, values)])
-        rows = day_rows.where(order > cursor)
-    return rows.orderBy(order).limit(limit)
+    if last_row is None:
+        return day_rows.orderBy(order).limit(limit)
+    # The cursor's sort key, evaluated once, becomes a literal of the filter.
+    one = day_rows.sparkSession.createDataFrame([last_row], day_rows.schema).select(order.alias("c"))
+    struct_type = one.schema["c"].dataType
+    values = one.first()["c"]
+    cursor = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(struct_type.fields, values)])
+    return day_rows.where(order >= cursor).orderBy(order).offset(returned).limit(limit)
+
+
+def count_returned(page: list, last_row=None, returned: int = 0) -> int:
+    """How many rows equal to the page's last one were returned so far, this page included."""
+    same = sum(row == page[-1] for row in page)
+    return same + (returned if last_row == page[-1] else 0)
 
 
 def _ahead_or_tied(t, k, cut_t, cut_k) -> F.Column:

@@ -95,9 +95,10 @@ def daily_key_stats(source: DataFrame, first: date, last: date, key: str = S.KEY
 
 def extract_counts_by_day(source: DataFrame, first: date, last: date) -> DataFrame:
     """Rows each created day would extract; an empty day must stop its batch run."""
-    stats = daily_key_stats(source, first, last)
-    return stats.select("day", F.col("total_rows").alias("row_count"),
-                        (F.col("total_rows") == 0).alias("is_empty"))
+    counts = range_window_scan(source, first, last).groupBy(F.col("window_day").alias("day")).agg(F.count("*").alias("row_count"))
+    days = date_spine(source.sparkSession, first, last, "day").join(counts, "day", "left")
+    count = F.coalesce("row_count", F.lit(0)).cast("long")
+    return days.select("day", count.alias("row_count"), (count == 0).alias("is_empty"))
 
 
 def staging_gate_by_day(source: DataFrame, first: date, last: date) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 import uuid
 from dataclasses import dataclass, field
+from itertools import takewhile
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -308,7 +309,7 @@ def run_days(
             "etl_extracted_at_utc": iso_utc_text(extracted_at(day_col)),
         }
     ).select(*S.SOURCE_COLUMNS, *S.LINEAGE_COLUMNS)
-    write_raw_lake(stamped, warehouse.lake)
+    write_raw_lake(stamped, warehouse.lake, allow_empty=True)
 
     run_days_text = [r.day.isoformat() for r in report.days if r.status != "empty"]
     landed = read_raw_lake_range(spark, warehouse.lake, first, last).where(
@@ -382,17 +383,19 @@ def run_backfill(
     extract_after: timedelta = DEFAULT_EXTRACT_AFTER,
     load_after: timedelta = DEFAULT_LOAD_AFTER,
     existing_fact: DataFrame | None = None,
-    resume: bool = True,
+    resume: bool = False,
 ) -> BatchReport:
     """The daily run for every day of ``[first, last]``; failing days are skipped and reported.
 
     Each day D is extracted at ``D + extract_after`` and loaded at
     ``D + load_after`` (UTC). Every day's outcome and gates are appended to
-    the warehouse's report table. With ``resume``, days an earlier run
-    already merged are not run again; merging a day twice would change
-    nothing anyway, since the same versions with the same instants win again.
+    the warehouse's report table. Running a range again takes up what changed
+    upstream. ``resume`` continues a run that stopped: it starts at the first
+    day that wasn't merged, so later days still win over earlier ones.
     """
-    done = merged_days(spark, warehouse, first, last) if resume else set()
+    merged = merged_days(spark, warehouse, first, last) if resume else set()
+    days = (first + timedelta(days=i) for i in range((last - first).days + 1))
+    done = set(takewhile(merged.__contains__, days))
     return run_days(
         spark, source, warehouse, first, last, dataset_id,
         instant_after_day(extract_after), instant_after_day(load_after), existing_fact, strict=False,

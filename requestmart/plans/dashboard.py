@@ -43,7 +43,7 @@ WHERE created_at IS NOT NULL
 """
 
 
-def publish_view(spark: SparkSession, fact_path: str, name: str = "vw_dashboard_service_requests") -> DataFrame:
+def publish_view(spark: SparkSession, fact_path: str, name: str = "request_dashboard") -> DataFrame:
     """Create or replace the named, unmaterialized reporting view over a stored fact."""
     if not name.replace("_", "").isalnum():
         raise ValueError(f"not a plain view name: {name!r}")

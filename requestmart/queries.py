@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
-from requestmart.functions.timecalc import iso_utc_text
+from requestmart.functions.timecalc import iso_utc_literal
 from requestmart.operators import conform, dedup, messages, paging, quality, upsert as up
 from requestmart.plans import batch, calendar, dashboard, merges, reports
 from requestmart.session import new_run_folder
@@ -74,7 +74,8 @@ def calendar_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_messages_stream(spark, data_dir, "request_messages.parquet")
+    # The braces make a pattern of the name, which matches a file as well as a folder of part files.
+    return tables.read_messages_stream(spark, f"{data_dir.rstrip('/')}/{{request_messages.parquet}}")
 
 
 # ---------------------------------------------------------------- conforming
@@ -282,16 +283,15 @@ def _warehouse(spark: SparkSession, label: str) -> wh.Warehouse:
 
 
 def write_raw_lake(spark, data_dir, first: date = FIRST_DAY, last: date = LAST_DAY,
-                   dataset_id: str = S.DEFAULT_DATASET_ID, extract_after=batch.DEFAULT_EXTRACT_AFTER):
-    """Land every day of the range with one partitioned write; read the lake back."""
+                   dataset_id: str = S.DEFAULT_DATASET_ID, extracted_at: datetime = EXTRACTED_AT):
+    """Land every day of the range, extracted at one instant, with one partitioned write; read the lake back."""
     w = _warehouse(spark, "write_raw_lake")
     window = conform.range_window_scan(source(spark, data_dir), first, last)
-    at = batch.instant_after_day(extract_after)
     stamped = window.withColumns(
         {
             "source_dataset_id": F.lit(dataset_id),
             "source_partition_date": F.date_format(F.col("window_day"), "yyyy-MM-dd"),
-            "etl_extracted_at_utc": iso_utc_text(at(F.col("window_day"))),
+            "etl_extracted_at_utc": F.lit(iso_utc_literal(extracted_at)),
         }
     ).select(*S.SOURCE_COLUMNS, *S.LINEAGE_COLUMNS)
     lake.write_raw_lake(stamped, w.lake)
@@ -330,7 +330,7 @@ def ensure_fact_tables(spark, data_dir):
     return wh.read_fact(spark, w.fact)
 
 
-def publish_dashboard_view(spark, data_dir, name: str = "vw_dashboard_service_requests"):
+def publish_dashboard_view(spark, data_dir, name: str = "request_dashboard"):
     w = _warehouse(spark, "publish_dashboard_view")
     wh.ensure_fact_table(spark, w.fact, tables.read_table(spark, data_dir, "request_fact"))
     return dashboard.publish_view(spark, w.fact, name)

@@ -22,12 +22,21 @@ PARTITION = "source_partition_date"
 MAX_RECORDS_PER_FILE = 500_000
 
 
-def write_raw_lake(stamped: DataFrame, root: str) -> None:
+class EmptyExtract(ValueError):
+    """There was nothing to land."""
+
+
+def write_raw_lake(stamped: DataFrame, root: str, allow_empty: bool = False) -> None:
     """Land stamped records; each day present in ``stamped`` replaces its folder.
 
+    Without any record nothing is written and ``EmptyExtract`` is raised,
+    unless ``allow_empty``, for ranges whose empty days are reported elsewhere.
+
     The rebalance hint lets adaptive execution split a large day over several
     writers and merge small days, instead of one task per day.
     """
+    if not allow_empty and stamped.isEmpty():
+        raise EmptyExtract("no records to land")
     laid_out = stamped.hint("rebalance", PARTITION)
     (
         laid_out.write.mode("overwrite")

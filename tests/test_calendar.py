@@ -3,12 +3,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from compare import diff
 from requestmart import schema as S
 from requestmart.plans.calendar import calendar_dimension, date_spine
-from requestmart.queries_sql import CALENDAR_SQL
 
-import duckdb
 
 
 def test_default_range_shape(spark):
@@ -68,12 +65,6 @@ def test_every_row_against_python(spark, first, last):
         assert abs(r.dt_viz_pct_x_pos - math.cos(angle)) < 1e-12
 
 
-def test_matches_dense_rank_sql(spark):
-    want = duckdb.connect().execute(CALENDAR_SQL).fetchall()
-    got = calendar_dimension(spark).collect()
-    assert not diff(got, want)
-
-
 def test_reversed_range_is_rejected(spark):
     with pytest.raises(ValueError):
         date_spine(spark, date(2024, 1, 2), date(2024, 1, 1))

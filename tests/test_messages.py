@@ -98,3 +98,24 @@ def test_table_round_trip(spark, data_root):
         F.lit("2024-07-01T00:00:00.000000+00:00").alias("etl_extracted_at_utc"),
     )
     assert decoded.exceptAll(want).count() == 0 and want.exceptAll(decoded).count() == 0
+
+
+def test_only_one_valid_object_is_decodable(spark):
+    from requestmart.operators.messages import quarantine_messages
+
+    # Made up: payloads damaged in ways that lenient parsers accept.
+    good = ['{"unique_key": "1"}', ' {} ', '{"unique_key": "a}{b"}', '{"extra": {"n": [1, 2]}}']
+    bad = ["{'unique_key': '1'}", '{"a": 1}{"b": 2}', '{"a": 1}}', '{"a": 1} oops }', '{"unique_key": "a\tb"}', "[1]", "null", "", "{"]
+    df = spark.createDataFrame([(str(i), None, bytearray(x.encode())) for i, x in enumerate(good + bad)],
+                               "message_id string, publish_time timestamp, data binary")
+    kept = sorted(int(r.message_id) for r in quarantine_messages(df).collect())
+    assert kept == list(range(len(good), len(good) + len(bad)))
+
+
+def test_messages_stream_reads_a_folder_of_part_files(spark, scratch, data_root):
+    from requestmart import queries
+
+    table = queries.messages_table(spark, f"{data_root}/sf0.001")
+    table.repartition(3).write.parquet(f"{scratch}/request_messages.parquet")
+    landed = queries.stream_land_messages(spark, scratch)
+    assert landed.count() == queries.decode_request_messages(spark, scratch).count() > 0

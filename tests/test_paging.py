@@ -54,17 +54,18 @@ def test_ordered_page_positions(spark):
 
 
 def test_keyset_pages_follow_page_order(spark):
-    from requestmart.operators.paging import page_after
+    from requestmart.operators.paging import count_returned, page_after
 
     rows = [(str(k), f"2024-01-01T10:{m:02d}:00.000", None, c) for k, m, c in
-            [(5, 1, "b"), (3, 1, "a"), (4, 0, "z"), (1, 2, None), (2, 2, "a"), (None, 2, "q"), ("", 0, None)]]
+            [(5, 1, "b"), (3, 1, "a"), (4, 0, "z"), (1, 2, None), (2, 2, "a"), (None, 2, "q"), ("", 0, None), *[(7, 1, "same")] * 5]]
     df = source_rows(spark, rows)
     want = [r.unique_key for r in ordered_page(df, 0, 100).collect()]
-    got, last = [], None
+    got, last, returned = [], None, 0
     while True:
-        page = page_after(df, last, 2).collect()
+        page = page_after(df, last, 2, returned=returned).collect()
         if not page:
             break
         got += [r.unique_key for r in page]
+        returned = count_returned(page, last, returned)
         last = page[-1]
     assert got == want

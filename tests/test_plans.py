@@ -62,5 +62,5 @@ def test_keyset_page_is_a_filter_and_bounded_top_n(spark, data_root):
     day = queries.day_window_scan(spark, f"{data_root}/sf0.001")
     last = day.limit(1).collect()[0]
     text = plan(page_after(day, last, 10))
-    assert "TakeOrderedAndProject(limit=10" in text
+    assert "TakeOrderedAndProject(limit=11" in text
     assert "Join" not in text.split("== Physical Plan ==")[1]
