@@ -23,6 +23,14 @@ CAPACITY = 2048
 GROUP_BYTES = 16 << 20
 # Words whose token ids a task remembers.
 REMEMBERED = 1_000_000
+# New words that are encoded as one text.
+TOGETHER = 256
+
+
+def _split(ids: np.ndarray, mark: int) -> list[np.ndarray]:
+    """The runs of ids between marks."""
+    at = np.flatnonzero(ids == mark).tolist()
+    return [ids[a:b] for a, b in zip([0, *(i + 1 for i in at)], [*at, len(ids)])]
 
 
 class WordTokens:
@@ -34,9 +42,19 @@ class WordTokens:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(tokenizer_file).encode_batch
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._encode = tokenizer.encode_batch_fast
+        # A special token between words tells their ids apart, so that many words take one call.
+        self._mark, self._mark_text = next(((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special), (None, None))
         self._forget()
 
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        encode = lambda texts: [np.array(e.ids, np.uint32) for e in self._encode(texts, add_special_tokens=False)]
+        if self._mark is None or any(self._mark_text in w for w in words):
+            return encode(words)
+        lines = encode([self._mark_text.join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)])
+        return [x for ids in lines for x in _split(ids, self._mark)]
+
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -55,10 +73,10 @@ class WordTokens:
             return self._learn(words, hashes)
         raw = words.data.tobytes()
         spans = zip(words.starts[first].tolist(), words.ends[first].tolist())
-        ids = [e.ids for e in self._encode([raw[a:b].decode() for a, b in spans], add_special_tokens=False)]
+        ids = self._encode_words([raw[a:b].decode() for a, b in spans])
         length = np.fromiter(map(len, ids), np.int64, len(ids))
         begin = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))])
+        self.ids = np.concatenate([self.ids, *ids])
         keys = np.concatenate([self.known, keys])
         order = np.argsort(keys)
         self.known = keys[order]
