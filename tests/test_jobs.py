@@ -139,7 +139,7 @@ def test_backfill_resume_and_reports(spark, scratch):
     batch.run_backfill(spark, days_source(spark), whole, date(2024, 1, 1), date(2024, 1, 5), existing_fact=start)
     resumed = Warehouse(f"{scratch}/resumed")
     batch.run_backfill(spark, days_source(spark), resumed, date(2024, 1, 1), date(2024, 1, 2), existing_fact=start)
-    second = batch.run_backfill(spark, days_source(spark), resumed, date(2024, 1, 1), date(2024, 1, 5))
+    second = batch.run_backfill(spark, days_source(spark), resumed, date(2024, 1, 1), date(2024, 1, 5), resume=True)
     assert [d.day.day for d in second.days] == [3, 4, 5]
     assert fact_set(spark, resumed.fact) == fact_set(spark, whole.fact)
     reports = batch.read_reports(spark, whole).collect()
