@@ -8,10 +8,12 @@ groups of a bounded number of tokens, each packed by one task.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -23,37 +25,56 @@ CAPACITY = 2048
 GROUP_BYTES = 16 << 20
 # Words whose token ids a task remembers.
 REMEMBERED = 1_000_000
-# New words that are encoded as one text.
+# New words that are encoded as one text, with this sign between them.
 TOGETHER = 256
-
-
-def _split(ids: np.ndarray, mark: int) -> list[np.ndarray]:
-    """The runs of ids between marks."""
-    at = np.flatnonzero(ids == mark).tolist()
-    return [ids[a:b] for a, b in zip([0, *(i + 1 for i in at)], [*at, len(ids)])]
+BETWEEN = "|"
 
 
 class WordTokens:
     """Token ids of texts, for tokenizers that never join words across white space.
 
     Every distinct word is encoded once and its ids are looked up afterwards.
+    Most rare words are known ones with a comma or a quotation mark, so words
+    are also cut where ASCII letters or digits meet other ASCII signs, which
+    the tokenizer must keep apart too. Apostrophes and the signs of special
+    tokens stay with their words.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        # A task has one core; the other ones run tasks of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._encode = tokenizer.encode_batch_fast
-        # A special token between words tells their ids apart, so that many words take one call.
-        self._mark, self._mark_text = next(((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special), (None, None))
+        self._encode = lambda texts: [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A sign between words tells their ids apart, so that many words take one call.
+        self._mark = self._encode([BETWEEN])[0]
+        self._kind = np.zeros(256, np.uint8)
+        for i in range(33, 127):
+            self._kind[i] = 1 if chr(i).isalnum() else 2
+        special = (t.content for t in tokenizer.get_added_tokens_decoder().values())
+        self._kind[[ord(c) for c in {"'", *"".join(special)} if c.isascii() and not c.isalnum()]] = 0
         self._forget()
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        encode = lambda texts: [np.array(e.ids, np.uint32) for e in self._encode(texts, add_special_tokens=False)]
-        if self._mark is None or any(self._mark_text in w for w in words):
-            return encode(words)
-        lines = encode([self._mark_text.join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)])
-        return [x for ids in lines for x in _split(ids, self._mark)]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        if len(self._mark) != 1 or any(BETWEEN in w for w in words):
+            ids = self._encode(words)
+            return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids))
+        between = f" {BETWEEN} "
+        lines = [between.join([*words[i:i + TOGETHER], ""]) for i in range(0, len(words), TOGETHER)]
+        ids = np.concatenate(self._encode(lines))
+        mark = ids == self._mark[0]
+        return ids[~mark], np.diff(np.flatnonzero(mark), prepend=-1) - 1
+
+    def _parts(self, words: W.Words) -> W.Words:
+        """The same words, cut where letters or digits meet other signs."""
+        kind = self._kind[words.data[:-8]]
+        cuts = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1
+        starts, ends = np.zeros(len(words.data), bool), np.zeros(len(words.data), bool)
+        starts[words.starts] = starts[cuts] = ends[words.ends] = ends[cuts] = True
+        starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+        return W.Words(words.data, starts, ends, np.searchsorted(starts, np.append(words.starts, len(words.data))[words.first]))
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
@@ -73,19 +94,22 @@ class WordTokens:
             return self._learn(words, hashes)
         raw = words.data.tobytes()
         spans = zip(words.starts[first].tolist(), words.ends[first].tolist())
-        ids = self._encode_words([raw[a:b].decode() for a, b in spans])
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
+        new = [raw[a:b].decode() for a, b in spans]
+        plain = np.array([BETWEEN not in w for w in new])
+        keys = np.concatenate([keys[plain], keys[~plain]])
+        groups = [[w for w in new if BETWEEN not in w], [w for w in new if BETWEEN in w]]
+        ids, length = map(np.concatenate, zip(*(self._encode_words(g) for g in groups if g)))
         begin = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, *ids])
+        self.ids = np.concatenate([self.ids, ids])
         keys = np.concatenate([self.known, keys])
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")  # merges sorted runs
         self.known = keys[order]
         self.begin = np.concatenate([self.begin, begin])[order]
         self.length = np.concatenate([self.length, length])[order]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, ``end`` behind each; and where each text's ids begin, with the total last."""
-        words = W.read_words(texts)
+        words = self._parts(W.read_words(texts))
         hashes = words.hashes()
         self._learn(words, hashes)
         at = np.searchsorted(self.known, hashes)
@@ -179,8 +203,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPA
                 length = np.minimum(total[doc] - start, capacity)
                 tokens = [ids[a:a + n].tobytes() for a, n in zip(low.tolist(), length.tolist())]
                 # A long document's pieces go to different groups.
-                names = np.frombuffer(np.ascontiguousarray(pa.compute.fill_null(
-                    pa.compute.cast(part[id_column], pa.int64()), 0)), np.int64).astype(np.uint64)
+                names = np.frombuffer(np.ascontiguousarray(pc.fill_null(
+                    pc.cast(part[id_column], pa.int64()), 0)), np.int64).astype(np.uint64)
                 group = W.combine(names[doc], start.astype(np.uint64)) % np.uint64(groups)
                 yield pa.RecordBatch.from_arrays(
                     [part[id_column].take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(tokens, pa.binary()),
