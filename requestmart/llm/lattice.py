@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,7 +127,7 @@ def link_by_cosine(rows: DataFrame, id_column: str = "vec_id", vector_column: st
         with open(f"{folder}/{name}", "wb") as out:
             for batch in batches:
                 flat = np.asarray(batch["vector"].flatten())
-                size = np.asarray(pa.compute.list_value_length(batch["vector"])).astype(np.int64)
+                size = np.asarray(pc.list_value_length(batch["vector"])).astype(np.int64)
                 begin = np.cumsum(size) - size
                 for d in np.unique(size).tolist():
                     mine = np.flatnonzero(size == d)

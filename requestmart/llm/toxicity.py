@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -66,7 +67,7 @@ def _beginnings(words: W.Words) -> Iterator[np.ndarray]:
 
 def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     """One row of ``FEATURES`` for each text."""
-    words = W.read_words(pa.compute.utf8_lower(texts.cast(pa.large_string())), lower=True, plain=True)
+    words = W.read_words(pc.utf8_lower(texts.cast(pa.large_string())), lower=True, plain=True)
     keys, first = words.hashes(), words.first
     per_text = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[first]).astype(float)
     insult, address = _within(keys, _hashes(INSULTS)), _within(keys, _hashes(ADDRESS))
@@ -86,7 +87,7 @@ def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     inner = np.zeros(len(kind), bool)  # bytes with a letter on both sides
     letter = (kind < 2) & (raw.data > 32)
     inner[1:-1] = letter[:-2] & letter[2:]
-    bounds = np.concatenate(([0], np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), np.int64))))
+    bounds = np.concatenate(([0], np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))))
     size = np.maximum(np.diff(bounds), 1)
     share = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[bounds]) / size
     return np.stack([
@@ -100,7 +101,7 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> np.ndarray:
     def present(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch):
-                words = W.read_words(pa.compute.utf8_lower(part["text"].cast(pa.large_string())), lower=True, plain=True)
+                words = W.read_words(pc.utf8_lower(part["text"].cast(pa.large_string())), lower=True, plain=True)
                 toxic = np.asarray(part["label"])[words.owner()]
                 for keys in (words.hashes(), *_beginnings(words)):
                     pairs = np.unique(np.stack([words.owner(), keys.view(np.int64), toxic], axis=1), axis=0)

@@ -15,6 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITESPACE = b" \t\n\v\f\r"
 # Texts are handled in slices of about this many bytes, which bounds the arrays.
@@ -128,7 +129,7 @@ def return_memory() -> None:
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``SLICE_BYTES`` together."""
     return_memory()
-    size = np.array(pa.compute.binary_length(batch[column].cast(pa.large_string())).fill_null(0), dtype=np.int64)
+    size = np.array(pc.binary_length(batch[column].cast(pa.large_string())).fill_null(0), dtype=np.int64)
     run = np.cumsum(size) // SLICE_BYTES
     edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
     for low, high in zip(edges, edges[1:]):
