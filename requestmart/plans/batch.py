@@ -29,7 +29,7 @@ from requestmart import schema as S
 from requestmart.functions.timecalc import iso_utc_text
 from requestmart.operators.conform import drop_null_keys, range_window_scan, stamp_load, typed_projection
 from requestmart.operators.dedup import latest_per_key
-from requestmart.operators.quality import key_profile
+from requestmart.operators.quality import key_profile, validate_warehouse
 from requestmart.sources.lake import read_raw_lake_range, write_raw_lake
 from requestmart.sources.warehouse import (
     Warehouse,
@@ -107,7 +107,7 @@ def read_reports(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def merged_days(spark: SparkSession, warehouse: Warehouse, first: date, last: date) -> set[date]:
     """Days of ``[first, last]`` that an earlier run already merged into the fact."""
-    if not table_exists(spark, warehouse.batch_reports, REPORT_SCHEMA):
+    if not table_exists(spark, warehouse.batch_reports):
         return set()
     rows = read_reports(spark, warehouse).where(
         (F.col("status") == "merged") & F.col("day").between(F.lit(first), F.lit(last))
@@ -341,14 +341,18 @@ def run_days(
     typed = typed_projection(staged.where(F.col("source_partition_date").isin(passing_text)))
     latest = latest_per_key(drop_null_keys(typed), order_first=("source_partition_date",))
     merged_source = stamp_load(latest, S.BATCH, loaded_at(F.col("source_partition_date")))
-    snapshot = _fact_snapshot(read_fact(spark, warehouse.fact)) if warehouse_gates else None
+    one_day = first == last
+    snapshot = _fact_snapshot(read_fact(spark, warehouse.fact)) if warehouse_gates and not one_day else None
     report.merge = persist_upsert(spark, warehouse.fact, merged_source)
     for r in report.days:
         if r.status == "pending":
             r.status = "merged"
 
     if warehouse_gates:
-        gates_after = _warehouse_gates(staged, typed, snapshot, passing)
+        if one_day:
+            gates_after = {first: validate_warehouse(staged, read_fact(spark, warehouse.fact), first).first().asDict()}
+        else:
+            gates_after = _warehouse_gates(staged, typed, snapshot, passing)
         for r in report.days:
             if r.day in gates_after:
                 r.warehouse_gate = gates_after[r.day]

@@ -8,11 +8,14 @@ own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestmart.functions.parsing import parse_wallclock
-from requestmart.functions.timecalc import utc_date
+from requestmart.functions.timecalc import hour_boundaries, utc_date
+from requestmart.operators.conform import created_day
 from requestmart.operators.messages import with_decode_flag
 
 # Relative rank error of the quantile sketch: 1 / accuracy.
@@ -202,6 +205,94 @@ def closures_missed_by_batch(fact: DataFrame, source: DataFrame, key: str = "uni
     return open_rows.join(upstream, key, "inner").select(key, "fact_status", "created_at", "upstream_closed_at")
 
 
+def days_to_rerun(fact: DataFrame, source: DataFrame, key: str = "unique_key") -> DataFrame:
+    """Created days with closures that the fact misses, and whether a new run of the day would pass its staging gate.
+
+    A closure is missed if the fact holds the request without a closure time. Repeated records count once.
+    """
+    records = source.select(key, created_day().alias("day"), parse_wallclock(F.col("closed_date")).alias("closed"))
+    per_key = records.where("day is not null").groupBy("day", key).agg(
+        F.count("*").alias("n"), F.count("closed").alias("closures"))
+    open_keys = fact.where(F.col("closed_at").isNull() & F.col(key).isNotNull()).select(key).distinct().withColumn("open", F.lit(True))
+    missed = F.count_if(F.col("open") & (F.col("closures") > 0))
+    passes = (F.max("n") == 1) & (F.count_if(F.col(key).isNull()) == 0)
+    return (per_key.join(open_keys, key, "left").groupBy("day")
+            .agg(missed.cast("long").alias("missed_closures"), passes.alias("passes_gate")).where("missed_closures > 0"))
+
+
+def open_backlog_age_buckets(view: DataFrame, as_of: datetime) -> DataFrame:
+    """Requests open at a wall-clock time, per agency and age in full days."""
+    t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    age = F.timestamp_diff("DAY", F.col("created_at"), t)
+    band = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
+    is_open = (F.col("created_at") <= t) & (F.col("closed_at").isNull() | (F.col("closed_at") > t))
+    return view.where(is_open).groupBy("agency", band.alias("age_band")).agg(F.count("*").alias("open_requests"))
+
+
+def request_status_history(staged: DataFrame) -> DataFrame:
+    """The periods in which each request kept one status, from all its staged versions.
+
+    ``staged`` is typed. Of versions with the same key and instant, the one that deduplication prefers counts.
+    """
+    version = "etl_extracted_at"
+    others = [c for c in staged.columns if c not in ("unique_key", version)]
+    versions = (staged.where(F.col("unique_key").isNotNull() & F.col(version).isNotNull())
+                .groupBy("unique_key", version).agg(F.max(F.struct(*others))["status"].alias("status")))
+    in_order = Window.partitionBy("unique_key").orderBy(version)
+    # The first version has no predecessor, which differs from one whose status is NULL.
+    before = F.lag(F.struct("status")).over(in_order)
+    starts = before.isNull() | ~before["status"].eqNullSafe(F.col("status"))
+    numbered = versions.withColumn("starts", starts.cast("int")).withColumn("period", F.sum("starts").over(in_order))
+    periods = numbered.groupBy("unique_key", "period").agg(
+        F.first("status").alias("status"), F.min(version).alias("valid_from"), F.count("*").alias("versions"))
+    following = F.lead("valid_from").over(Window.partitionBy("unique_key").orderBy("period"))
+    return periods.select("unique_key", "status", "valid_from", following.alias("valid_to"), "versions")
+
+
+def agency_time_to_resolve(requests: DataFrame, as_of: datetime) -> DataFrame:
+    """Hours until half, three quarters and nine tenths of an agency's requests are resolved, counting open ones.
+
+    ``requests`` has one typed row per request. This is the product-limit estimate: at each duration, the share
+    of requests resolved then among those that lasted at least as long.
+    """
+    t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    done = F.coalesce(F.col("closed_at") <= t, F.lit(False))
+    valid = (F.col("created_at") <= t) & (F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("created_at")))
+    hours = hour_boundaries(F.when(done, F.col("closed_at")).otherwise(t), F.col("created_at"))
+    # One row per agency and duration is all that the windows see.
+    by_hour = requests.where(valid).groupBy("agency", hours.alias("h")).agg(
+        F.count("*").alias("n"), F.count_if(done).alias("closed"))
+    longer = Window.partitionBy("agency").orderBy(F.desc("h"))
+    shorter = Window.partitionBy("agency").orderBy("h")
+    left = F.col("at_risk") - F.col("closed")
+    risk = by_hour.withColumn("at_risk", F.sum("n").over(longer))
+    # A product as a sum of logarithms; once nobody is left it stays zero.
+    survival = F.when(F.min(left).over(shorter) == 0, 0.0).otherwise(
+        F.exp(F.sum(F.log(F.greatest(left, F.lit(1)) / F.col("at_risk"))).over(shorter)))
+    curve = risk.withColumn("s", F.round(survival, 9))
+    reached = lambda share: F.min(F.when(F.col("s") <= share, F.col("h"))).cast("long")
+    return curve.groupBy("agency").agg(
+        F.sum("n").alias("requests"), F.sum("closed").alias("closed_requests"),
+        reached(0.5).alias("median_hours"), reached(0.25).alias("p75_hours"), reached(0.1).alias("p90_hours"))
+
+
+def reconcile_fact_with_source(fact: DataFrame, source: DataFrame, columns: list[str], key: str = "unique_key") -> DataFrame:
+    """Requests that only one side has, or whose ``columns`` differ. Both sides are typed, one row per request."""
+    def equal(c: str) -> Column:
+        a, b = F.col(f"f.{c}"), F.col(f"s.{c}")
+        if c in ("latitude", "longitude"):
+            return a.eqNullSafe(b) | F.coalesce(F.abs(a - b) < 0.000001, F.lit(False))
+        return a.eqNullSafe(b)
+
+    both = fact.select(key, *columns).alias("f").join(source.select(key, *columns).alias("s"), F.col(f"f.{key}") == F.col(f"s.{key}"), "full")
+    in_fact, in_source = F.col(f"f.{key}").isNotNull(), F.col(f"s.{key}").isNotNull()
+    differing = F.array_compact(F.array(*(F.when(~equal(c), F.lit(c)) for c in columns)))
+    found = both.select(F.coalesce(f"f.{key}", f"s.{key}").alias(key),
+                        F.when(~in_fact, "missing_in_fact").when(~in_source, "missing_in_source").otherwise("differs").alias("finding"),
+                        F.when(in_fact & in_source, differing).alias("differing_columns"))
+    return found.where("differing_columns is null or size(differing_columns) > 0")
+
+
 def quarantine_rate_by_day(messages: DataFrame) -> DataFrame:
     """Deliveries per UTC publish day: how many were undecodable and how many were redeliveries."""
     flagged = with_decode_flag(messages)

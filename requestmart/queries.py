@@ -35,6 +35,8 @@ LOADED_AT = datetime(2024, 3, 2, 6, 0, tzinfo=UTC)
 STREAMED_AT = datetime(2024, 7, 1, 0, 0, tzinfo=UTC)
 RECEIVED_AT = datetime(2024, 7, 7, 23, 0, tzinfo=UTC)
 STREAM_LOADED_AT = datetime(2024, 7, 8, 0, 0, tzinfo=UTC)
+BACKLOG_AS_OF = datetime(2024, 6, 1)
+RESOLVED_AS_OF = datetime(2024, 7, 1)
 PAGE_SIZE = 50_000
 RECENT_RECORDS = 100
 TOP_K = 10
@@ -252,6 +254,35 @@ def closures_missed_by_batch(spark, data_dir):
     return reports.closures_missed_by_batch(fact(spark, data_dir), source(spark, data_dir))
 
 
+def days_to_rerun(spark, data_dir):
+    return reports.days_to_rerun(fact(spark, data_dir), source(spark, data_dir))
+
+
+def open_backlog_age_buckets(spark, data_dir, as_of: datetime = BACKLOG_AS_OF):
+    return reports.open_backlog_age_buckets(view(spark, data_dir), as_of)
+
+
+def request_status_history(spark, data_dir):
+    return reports.request_status_history(conform.typed_projection(stream_staging_table(spark, data_dir)))
+
+
+def latest_upstream(spark, data_dir):
+    """One typed row per upstream request."""
+    return dedup.latest_per_key(conform.typed_projection(source(spark, data_dir)))
+
+
+def agency_time_to_resolve(spark, data_dir, as_of: datetime = RESOLVED_AS_OF):
+    return reports.agency_time_to_resolve(latest_upstream(spark, data_dir), as_of)
+
+
+def reconcile_fact_with_source(spark, data_dir):
+    """Every request that the fact and upstream don't agree on, with the columns that differ."""
+    names = [c.fact for c in S.COLUMNS if c.fact != S.KEY]
+    business = names[:names.index("longitude") + 1]
+    stored = dedup.latest_per_key(fact(spark, data_dir).select(*(c.fact for c in S.COLUMNS)))
+    return reports.reconcile_fact_with_source(stored, latest_upstream(spark, data_dir), business)
+
+
 def quarantine_rate_by_day(spark, data_dir):
     return reports.quarantine_rate_by_day(messages_table(spark, data_dir))
 

@@ -6,9 +6,12 @@ so filters on those columns skip files through Parquet statistics.
 
 Plain Parquet has no ``MERGE``. An upsert is persisted by rewriting only the
 days it touches: the days of the source rows and the days of the target rows
-it matches. Days that end up empty are overwritten with an empty frame so no
-stale copy of a moved request survives. The rewrite is not atomic; one writer
-at a time must own a fact location.
+it matches. The merged rows are first stored whole beside the fact, together
+with the days they replace; then the days are rewritten from there. Whoever
+merges next finishes a rewrite that was stopped, so a merge takes effect whole
+or not at all. Days that end up empty are overwritten with an empty frame so no
+stale copy of a moved request survives. One writer at a time must own a fact
+location.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,8 @@ DAY = S.FACT_PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STORED_FACT_SCHEMA = T.StructType(list(S.FACT_SCHEMA.fields) + [T.StructField(DAY, T.DateType(), True)])
 MAX_RECORDS_PER_FILE = 2_000_000
+# Folders of the stream staging table: rows of an older table, and rows the stream landed.
+ADOPTED, LANDED = "adopted", "landed"
 
 
 @dataclass(frozen=True)
@@ -67,14 +71,17 @@ class Warehouse:
         return f"{self.root}/batch_day_reports"
 
 
-def table_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
-    """Whether a Parquet table is stored at ``path`` (no schema inference when ``schema`` is given)."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        reader.parquet(path)
-        return True
-    except AnalysisException:
+def table_exists(spark: SparkSession, path: str, complete: bool = False) -> bool:
+    """Whether a table is stored at ``path``; what a stopped first write left behind doesn't count.
+
+    With ``complete`` the last write must have marked its end.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
         return False
+    names = [f.getPath().getName() for f in files.listStatus(folder)]  # files, or one folder a day
+    return "_SUCCESS" in names or not complete and any(n[0] not in "._" for n in names)
 
 
 def conform_fact(df: DataFrame) -> DataFrame:
@@ -128,18 +135,25 @@ def ensure_fact_table(spark: SparkSession, path: str, existing: DataFrame | None
     table is created empty. An existing table is left as it is: reading it
     with the declared schema yields NULL for a column its files lack.
     """
-    if table_exists(spark, path, STORED_FACT_SCHEMA):
+    finish_rewrite(spark, path)
+    if table_exists(spark, path):
         return False
     rows = existing if existing is not None else spark.createDataFrame([], S.FACT_SCHEMA)
-    write_fact(rows, path, replace_days_only=False)
+    _rewrite_days(spark, path, conform_fact(rows), set())
     return True
 
 
-def ensure_stream_staging(spark: SparkSession, path: str) -> bool:
-    """Create an empty stream staging table (22 text columns) if absent."""
-    if table_exists(spark, path, S.RAW_SCHEMA):
+def ensure_stream_staging(spark: SparkSession, path: str, existing: DataFrame | None = None) -> bool:
+    """Create the stream staging table (22 text columns) if absent, with the rows of an older one if given.
+
+    Adopted rows and those the stream lands lie in folders of their own below
+    ``path``, because Spark reads a folder its stream writes to by the stream's log alone.
+    """
+    adopted = f"{path}/{ADOPTED}"
+    if table_exists(spark, adopted, complete=True):
         return False
-    spark.createDataFrame([], S.RAW_SCHEMA).write.mode("overwrite").parquet(path)
+    rows = existing if existing is not None else spark.createDataFrame([], S.RAW_SCHEMA)
+    rows.select(*S.RAW_COLUMNS).write.mode("overwrite").parquet(adopted)
     return True
 
 
@@ -169,6 +183,40 @@ def _partition_folder(path: str, day: date | None) -> str:
     return f"{path}/{DAY}={NULL_PARTITION if day is None else day.isoformat()}"
 
 
+def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame, replaced: set) -> list:
+    """Put ``rows`` in place of all stored rows of their days and of the ``replaced`` days; returns the emptied days."""
+    pending = f"{path}_pending"
+    rows.write.mode("overwrite").parquet(f"{pending}/rows")
+    _note_rewrite(spark, path, [None if d is None else d.isoformat() for d in replaced])
+    return finish_rewrite(spark, path)
+
+
+def _note_rewrite(spark: SparkSession, path: str, days: list | None) -> None:
+    """Record which days the pending rows replace, or that nothing is pending. Without a whole record nothing is."""
+    state = spark.createDataFrame([(days,)], "days array<string>").coalesce(1)
+    state.write.mode("overwrite").parquet(f"{path}_pending/state")
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> list:
+    """Publish the pending rows of a merge, if any; running it again changes nothing."""
+    pending = f"{path}_pending"
+    if not table_exists(spark, f"{pending}/state", complete=True):
+        return []
+    days = spark.read.schema("days array<string>").parquet(f"{pending}/state").first()["days"]
+    if days is None:
+        return []
+    rows = spark.read.schema(S.FACT_SCHEMA).parquet(f"{pending}/rows")
+    written = {r[0] for r in rows.select(F.to_date("created_at")).distinct().collect()}  # one row a day
+    write_fact(rows, path, replace_days_only=table_exists(spark, path))
+    left = [d for d in (None if d is None else date.fromisoformat(d) for d in days) if d not in written]
+    emptied = [r[0] for r in read_stored_fact(spark, path).where(_day_filter(left)).select(DAY).distinct().collect()] if left else []
+    for day in emptied:
+        spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(_partition_folder(path, day))
+    _note_rewrite(spark, path, None)
+    spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(f"{pending}/rows")  # frees the space
+    return _sorted_days(emptied)
+
+
 def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_newer: bool = False,
                    broadcast_source: bool | None = None, with_counts: bool = False) -> dict:
     """Upsert ``source`` into the stored fact, rewriting only the touched days.
@@ -179,6 +227,7 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
     the merge updates and inserts (measured before it is applied).
     """
     checkpoint_root(spark)
+    finish_rewrite(spark, path)
     source = conform_fact(source).checkpoint(eager=True)
     src_day = F.to_date(F.col("created_at"))
     stats = source.agg(
@@ -216,20 +265,7 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
 
     affected = stored.where(_day_filter(list(touched))).select(*S.FACT_COLUMNS)
     merged = upsert(affected, source, only_if_newer=only_if_newer, broadcast_source=small)
-    # Cut the lineage to the files about to be replaced.
-    merged = merged.checkpoint(eager=True)
-    written = {r[0] for r in merged.select(F.to_date(F.col("created_at"))).distinct().collect()}
-    write_fact(merged, path, replace_days_only=True)
-
-    # Only a day whose stored rows all moved away can be left empty.
-    candidates = [d for d in hit_days if d not in written]
-    if candidates:
-        present = {r[0] for r in stored.where(_day_filter(candidates)).select(DAY).distinct().collect()}
-        emptied = [d for d in candidates if d in present]
-        empty = spark.createDataFrame([], S.FACT_SCHEMA)
-        for day in emptied:
-            empty.write.mode("overwrite").parquet(_partition_folder(path, day))
-        result["emptied_days"] = _sorted_days(emptied)
+    result["emptied_days"] = _rewrite_days(spark, path, merged, touched)
     return result
 
 

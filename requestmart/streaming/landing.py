@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from requestmart import schema as S
 from requestmart.operators.messages import decoded_columns, with_decode_flag
 from requestmart.plans.merges import merge_source
 from requestmart.session import checkpoint_root
-from requestmart.sources.warehouse import Warehouse, ensure_fact_table, persist_upsert
+from requestmart.sources.warehouse import (
+    ADOPTED, LANDED, Warehouse, ensure_fact_table, ensure_stream_staging, persist_upsert, table_exists)
 
 
 @dataclass
@@ -66,7 +68,7 @@ def land_messages(
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
         return writer.start(path)
 
-    queries = [start(good, staging_path, "staging"), start(bad, quarantine_path, "quarantine")]
+    queries = [start(good, f"{staging_path}/{LANDED}", "staging"), start(bad, quarantine_path, "quarantine")]
     deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
         for q in queries:
@@ -85,10 +87,12 @@ def land_messages(
             raise RuntimeError(f"stream landing failed: {q.exception()}")
 
 
-def read_stream_staging(spark: SparkSession, staging_path: str, earlier: DataFrame | None = None) -> DataFrame:
-    """The whole staging history: rows landed by this job, plus ``earlier`` sessions' rows."""
-    landed = spark.read.schema(S.RAW_SCHEMA).parquet(staging_path)
-    return landed if earlier is None else earlier.select(*S.RAW_COLUMNS).unionByName(landed)
+def read_stream_staging(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The whole staging history: rows adopted from an older table and all rows landed since."""
+    folders = [p for p in (f"{staging_path}/{ADOPTED}", f"{staging_path}/{LANDED}") if table_exists(spark, p)]
+    # Read one by one: Spark takes the stream's log into account only for a folder read alone.
+    parts = [spark.read.schema(S.RAW_SCHEMA).parquet(p) for p in folders]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], S.RAW_SCHEMA)
 
 
 def stream_merge_source(staging: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -108,14 +112,18 @@ def run_stream_session(
     timeout_seconds: float | None = None,
     only_if_newer: bool = False,
 ) -> SessionReport:
-    """Land new deliveries, then merge the whole staging history into the fact once."""
+    """Land new deliveries, then merge the whole staging history into the fact once.
+
+    ``earlier_staging`` holds rows of an older staging table; the first session adopts them.
+    """
     checkpoint_root(spark)
+    ensure_stream_staging(spark, warehouse.stream_staging, earlier_staging)
     land_messages(
         messages, warehouse.stream_staging, warehouse.quarantine, f"{warehouse.checkpoints}/landing",
         dataset_id, received_at, timeout_seconds,
     )
     ensure_fact_table(spark, warehouse.fact, existing_fact)
-    staging = read_stream_staging(spark, warehouse.stream_staging, earlier_staging)
+    staging = read_stream_staging(spark, warehouse.stream_staging)
     source = stream_merge_source(staging, loaded_at)
     merge = persist_upsert(spark, warehouse.fact, source, only_if_newer=only_if_newer, with_counts=True)
     return SessionReport(merge["updated_rows"], merge["inserted_rows"], merge["affected_rows"], merge)

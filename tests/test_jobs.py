@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from requestmart import schema as S
 from requestmart.plans import batch
 from requestmart.sources import tables
-from requestmart.sources.warehouse import Warehouse, read_fact
+from requestmart.sources.warehouse import Warehouse, ensure_stream_staging, read_fact
 from requestmart.streaming import landing
 from test_merge import fact_rows
 from test_storage import source_rows
@@ -133,6 +133,19 @@ def test_stream_session_merges_once_and_counts(spark, scratch):
                     ("5", "Open", "streaming")]
 
 
+def test_sessions_keep_rows_staged_earlier(spark, scratch):
+    w, inbox = Warehouse(f"{scratch}/wh"), f"{scratch}/inbox"
+    old = spark.createDataFrame([("9", "Open", "sr7k-q2vd", "2024-05-01T00:00:00+00:00")],
+                                "unique_key string, status string, source_dataset_id string, etl_extracted_at_utc string")
+    old = old.select(*(F.col(c) if c in old.columns else F.lit(None).cast("string").alias(c) for c in S.RAW_COLUMNS))
+    ensure_stream_staging(spark, w.stream_staging, old)
+    for key in ("1", "2"):
+        write_messages(spark, inbox, [(key, payload(key, "Open", "2024-06-01T00:00:00+00:00"))])
+        landing.run_stream_session(spark, tables.read_messages_stream(spark, inbox), w, datetime(2024, 7, 8, tzinfo=UTC))
+    assert sorted(r.unique_key for r in landing.read_stream_staging(spark, w.stream_staging).collect()) == ["1", "2", "9"]
+    assert sorted(r.unique_key for r in read_fact(spark, w.fact).collect()) == ["1", "2", "9"]
+
+
 def test_backfill_resume_and_reports(spark, scratch):
     start = fact_rows(spark, [("7", "Old", 1, 1), ("9", "Open", 1, 1)])
     whole = Warehouse(f"{scratch}/whole")

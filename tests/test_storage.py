@@ -5,11 +5,12 @@ import gzip
 import os
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
 from requestmart.operators.conform import stamp_lineage
-from requestmart.sources import lake
+from requestmart.sources import lake, warehouse
 from requestmart.sources.warehouse import Warehouse, ensure_fact_table, persist_upsert, read_fact, write_fact
 from test_merge import fact_rows
 
@@ -113,3 +114,37 @@ def test_merge_into_new_empty_fact(spark, scratch):
                             with_counts=True)
     assert (result["updated_rows"], result["inserted_rows"]) == (0, 2)
     assert sorted(r.unique_key for r in read_fact(spark, path).collect()) == ["1", "2"]
+
+
+@pytest.mark.parametrize("stop_at", ["pending", "half", "noted"])
+def test_stopped_merge_is_finished_by_the_next(spark, scratch, monkeypatch, stop_at):
+    path = f"{scratch}/fact"
+    ensure_fact_table(spark, path, fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, 2)]))
+    moved = fact_rows(spark, [("1", "Closed", 2, 3)])
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        if stop_at == "pending":  # before the days are rewritten
+            m.setattr(warehouse, "write_fact", stop)
+        elif stop_at == "half":  # the new day is written, the old one still holds the request
+            m.setattr(warehouse, "_partition_folder", stop)
+        else:  # the rewrite is done but not recorded
+            note = warehouse._note_rewrite
+            m.setattr(warehouse, "_note_rewrite", lambda s, p, days: stop() if days is None else note(s, p, days))
+        with pytest.raises(KeyboardInterrupt):
+            persist_upsert(spark, path, moved)
+    persist_upsert(spark, path, moved)
+    assert sorted((r.unique_key, r.status) for r in read_fact(spark, path).collect()) == [("1", "Closed"), ("2", "Open")]
+
+
+def test_stopped_creation_keeps_the_older_fact(spark, scratch, monkeypatch):
+    path, old = f"{scratch}/fact", fact_rows(spark, [("1", "Open", 1, 1)])
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "_note_rewrite", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ensure_fact_table(spark, path, old)
+    os.makedirs(f"{path}/_temporary")  # what a stopped write leaves
+    assert ensure_fact_table(spark, path, old)
+    assert [r.unique_key for r in read_fact(spark, path).collect()] == ["1"]
