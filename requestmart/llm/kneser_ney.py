@@ -77,6 +77,11 @@ def _pack_grams(keys: np.ndarray, numbers: np.ndarray, ranges: int) -> pa.Record
     return H.pack(keys[order], numbers[order], where[order])
 
 
+def _pack_sorted(keys: np.ndarray, numbers: np.ndarray, ranges: int) -> pa.RecordBatch:
+    order = np.argsort(keys)
+    return H.pack(keys[order], numbers[order], H.range_of(keys[order], ranges))
+
+
 @dataclass
 class Level:
     """One order's counts by n-gram, sums by context, and its three discounts."""
@@ -113,13 +118,13 @@ class KneserNey:
     def log10(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The log10 probability of each token named by ``at``, given those before it."""
         low = self.levels[1]
-        _, n = low.grams.find(tokens[at])
+        _, n = low.grams.find(W.mix(tokens[at]))
         count = n[:, 0]
         spare = float(low.discounts[1:] @ np.array(low.kinds)) / max(low.total, 1) if low.total else 1.0
         p = (count - low.discounts[np.minimum(count, 3)]) / max(low.total, 1) + spare / (low.grams.entries + 1)
         for order in range(2, self.order + 1):
             level, before = self.levels[order], contexts(tokens, at, order)
-            seen, sums = level.contexts.find(before)
+            seen, sums = level.contexts.find(W.mix(before))
             count = level.grams.find(W.combine(before, tokens[at]))[1][:, 0]
             total = np.maximum(sums[:, 0], 1)
             higher = (count - level.discounts[np.minimum(count, 3)] + (sums[:, 1:] @ level.discounts[1:]) * p) / total
@@ -207,10 +212,11 @@ def _count_level(rows: DataFrame, k: int, folder: str, ranges: int, few: int) ->
         order = np.argsort(whole)
         table.write_range(bucket, whole[order], counts[order][:, None])
         head = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        sums = H.pack(keys[head], _kinds(counts, head), H.range_of(keys[head], ranges))
+        # Ranges go by the upper bits, which shortened words leave empty; mixing fills them.
+        sums = _pack_sorted(W.mix(keys[head]), _kinds(counts, head), ranges)
         one = np.ones(len(keys), np.int64)
         if k == 2:
-            words, times = H.merged(numbers[:, 1].view(np.uint64), one[:, None], np.add)
+            words, times = H.merged(W.mix(numbers[:, 1].view(np.uint64)), one[:, None], np.add)
             lower = H.pack(words, times, H.range_of(words, few))
         else:
             before = numbers[:, 1].view(np.uint64)

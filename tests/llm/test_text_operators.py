@@ -106,6 +106,13 @@ def test_language_model_probabilities_sum_to_one(spark, docs, order):
     assert math.isclose(total, 1.0, rel_tol=1e-6)
 
 
+def test_language_model_tables_fill_all_ranges(docs):
+    model = kneser_ney.train(docs, order=2)
+    for table in (model.words, model.levels[1].grams, model.levels[2].grams, model.levels[2].contexts):
+        sizes = [len(np.load(f"{table.folder}/{i}.keys.npy")) for i in range(table.ranges)]
+        assert table.ranges >= 8 and max(sizes) < sum(sizes) / 2
+
+
 def test_sharding(docs, empty):
     sized = docs.selectExpr("*", "coalesce(octet_length(text), 0) + 16 as size", "xxhash64(text) as copy")
     rows = sharding.shard_by_bytes(sized, 5, "size", "copy", "doc_id").collect()
