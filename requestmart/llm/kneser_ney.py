@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from requestmart.llm import hashtables as H
 from requestmart.llm import words as W
 
-ORDER = 2
+ORDER = 3
 START, END = np.uint64(1), np.uint64(2)
 # n-grams hold the upper 40 bits of their words' hashes, which moves less and still tells words apart.
 SHORTEN = np.uint64(24)

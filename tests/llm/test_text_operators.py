@@ -106,6 +106,13 @@ def test_language_model_probabilities_sum_to_one(spark, docs, order):
     assert math.isclose(total, 1.0, rel_tol=1e-6)
 
 
+def test_language_model_sees_two_words_back(spark):
+    rows = [("a b c",), ("x b d",)] * 20
+    model = kneser_ney.train(spark.createDataFrame(rows, "text string"))
+    scores = {r.text: r.score for r in model.score(spark.createDataFrame([("a b c",), ("a b d",)], "text string")).collect()}
+    assert scores["a b c"] > scores["a b d"] + 0.1
+
+
 def test_language_model_tables_fill_all_ranges(docs):
     model = kneser_ney.train(docs, order=2)
     for table in (model.words, model.levels[1].grams, model.levels[2].grams, model.levels[2].contexts):
