@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestmart.llm import hashtables as H
 from requestmart.llm import words as W
+from requestmart.session import new_run_folder
 
 CAPACITY = 2048
 # Text bytes whose pieces are packed together.
@@ -184,11 +185,14 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPA
     Windows are filled from offset 0 without gaps. A null or empty text is the
     end mark alone. Other columns of the input are left out. The tokenizer must
     drop white space and never join words across it.
+
+    The pieces are stored in the shared checkpoint folder before they are packed.
     """
     groups = H.text_bytes(docs, text_column) // GROUP_BYTES + 1
     key = docs.schema[id_column].dataType
     fields = [("start", T.LongType()), ("length", T.LongType()), ("tokens", T.BinaryType()), ("doc_tokens", T.LongType())]
     piece = [T.StructField(id_column, key), *(T.StructField(*f) for f in fields)]
+    dealt = T.StructType([*piece, T.StructField("_row", T.LongType()), T.StructField("group", T.LongType())])
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokens(tokenizer_file)
@@ -202,22 +206,24 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPA
                 low = first[doc] + start
                 length = np.minimum(total[doc] - start, capacity)
                 tokens = [ids[a:a + n].tobytes() for a, n in zip(low.tolist(), length.tolist())]
-                # A long document's pieces go to different groups.
-                names = np.frombuffer(np.ascontiguousarray(pc.fill_null(
-                    pc.cast(part[id_column], pa.int64()), 0)), np.int64).astype(np.uint64)
-                group = W.combine(names[doc], start.astype(np.uint64)) % np.uint64(groups)
+                # A long document's pieces go to different groups, and so do rows that share an id or have none.
+                row = np.asarray(part["_row"])[doc]
+                group = W.combine(row.astype(np.uint64), start.astype(np.uint64)) % np.uint64(groups)
                 yield pa.RecordBatch.from_arrays(
                     [part[id_column].take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(tokens, pa.binary()),
-                     pa.array(total[doc]), pa.array(group.astype(np.int64))],
-                    names=[*(f.name for f in piece), "group"])
+                     pa.array(total[doc]), pa.array(row), pa.array(group.astype(np.int64))], names=dealt.names)
 
     def fill(group: pa.Table) -> pa.Table:
         number = group["group"][0].as_py()
-        group = group.sort_by([(id_column, "ascending"), ("start", "ascending")])
+        group = group.sort_by([(id_column, "ascending"), ("start", "ascending"), ("_row", "ascending")])
         window, offset = best_fit(np.asarray(group["length"]), capacity)
-        return (group.drop_columns(["group"]).append_column("sequence_id", pa.array(window * groups + number))
+        return (group.drop_columns(["_row", "group"]).append_column("sequence_id", pa.array(window * groups + number))
                 .append_column("offset", pa.array(offset)))
 
-    pieces = docs.select(id_column, text_column).mapInArrow(cut, T.StructType([*piece, T.StructField("group", T.LongType())]))
+    # Rows may be numbered otherwise when a task runs again, so groups are settled before anything reads them.
+    path = new_run_folder(docs.sparkSession, "pieces")
+    numbered = docs.select(id_column, text_column, F.monotonically_increasing_id().alias("_row"))
+    numbered.mapInArrow(cut, dealt).write.parquet(path)
+    pieces = docs.sparkSession.read.schema(dealt).parquet(path)
     out = T.StructType([*piece, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return pieces.groupBy("group").applyInArrow(fill, out)

@@ -240,6 +240,17 @@ def test_packing(docs, texts, empty):
     assert packing.pack(empty, path, 1).count() == 0
 
 
+def test_packing_spreads_rows_without_an_id(spark, monkeypatch):
+    import os
+
+    monkeypatch.setattr(packing, "GROUP_BYTES", 500)
+    docs = spark.createDataFrame([(None, "the same text")] * 200 + [(5, "another text")] * 200, "doc_id long, text string")
+    groups = packing.H.text_bytes(docs) // 500 + 1
+    rows = packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 1).collect()
+    filled = Counter(r.sequence_id % groups for r in rows)
+    assert len(rows) == 400 and groups > 8 and max(filled.values()) < 100
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(2)
     lengths = np.array([rng.randint(1, 100) for _ in range(500)])
