@@ -109,6 +109,11 @@ def find_revisits(records: DataFrame, least_bytes: int = LEAST_REVISIT) -> DataF
     return large.join(first.drop("copies"), "payload_digest").where("page_id != refers_to").select("archive", "number", "refers_to")
 
 
+def _one_by_one(archives: DataFrame, count: int) -> DataFrame:
+    """The same rows in about as many tasks; a list of archives is small, but the work behind each row is not."""
+    return archives.repartition(max(count, 1), "archive")
+
+
 def normalise(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame:
     """Rewrite every archive named in ``records``, one gzip member a record; one row for each new archive.
 
@@ -138,8 +143,9 @@ def normalise(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame
     # An archive's revisits are never more than its records.
     by_archive = revisits.groupBy("archive").agg(F.collect_list(F.struct("number", "refers_to")).alias("revisits"))
     none = F.array().cast("array<struct<number:bigint,refers_to:bigint>>")
-    work = records.select("archive").distinct().join(by_archive, "archive", "left").withColumn("revisits", F.coalesce("revisits", none))
-    return work.mapInArrow(rewrite, "archive string")
+    names = records.select("archive").distinct()
+    work = names.join(by_archive, "archive", "left").withColumn("revisits", F.coalesce("revisits", none))
+    return _one_by_one(work, names.count()).mapInArrow(rewrite, "archive string")
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -164,7 +170,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             rows, held = [], 0
                 yield _batch(rows)
 
-    return archives.mapInArrow(read, "page_id long, record_type string, refers_to long, payload_digest string, payload binary")
+    return _one_by_one(archives, archives.count()).mapInArrow(read, "page_id long, record_type string, refers_to long, payload_digest string, payload binary")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from requestmart.llm import chat, decontaminate, jaccard, kneser_ney, lattice, packing, repeats, sharding, toxicity, warc
 
@@ -215,6 +216,21 @@ def test_archives(spark):
         assert got[i] == (*kind, hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_archives_are_dealt_over_tasks(spark):
+    import os
+
+    folder = warc.mounted_folder(spark, "archives")
+    os.makedirs(folder)
+    pages = spark.range(40).selectExpr("id as page_id", "'u' as url", "concat('page ', id) as html").repartition(20)
+    warc.write_archives(pages, folder, "page_id", "url", "html").write.parquet(f"file://{folder}/written")
+    records = spark.read.parquet(f"file://{folder}/written")
+    made = warc.normalise(records, warc.find_revisits(records), folder).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert made.count() == records.select("archive").distinct().count() > 10
+    assert made.select("task").distinct().count() > 5
+    read = warc.read_archives(made.select("archive").coalesce(1), folder).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert read.count() == 40 and read.select("task").distinct().count() > 5
+
+
 def test_packing(docs, texts, empty):
     import os
 
