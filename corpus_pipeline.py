@@ -30,10 +30,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by 80 % equal five-word shingles."""
-    linked = jaccard.link_by_shingles(docs)
-    copies = linked.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group linked by 80 % equal five-word shingles: that with the smallest id.
+
+    Ids may repeat or be missing, so rows are told apart by a number of their own.
+    """
+    path = new_run_folder(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    linked = jaccard.link_by_shingles(numbered, id_column="_row").select("_row", "component_id")
+    linked = linked.join(numbered.select("_row", "doc_id"), "_row").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = linked.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    copies = linked.select("_row").join(kept, "_row", "left_anti")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
