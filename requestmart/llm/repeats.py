@@ -61,7 +61,8 @@ class Windows:
     def keys(self, length: int) -> np.ndarray:
         """For each window left, the hash of the ``length`` words chosen inside it."""
         chosen = smallest_of_next(W.windows(self.hashes, length), self.min_words - length + 1)
-        return chosen[self.at] if len(self.at) else chosen[:0]
+        # The smallest of many hashes are small; mixing spreads them over all ranges of a table.
+        return W.mix(chosen[self.at]) if len(self.at) else chosen[:0]
 
     def narrow(self, levels: list[tuple[int, H.HashTable]]) -> None:
         """Leave out windows in which some shorter one stands alone."""

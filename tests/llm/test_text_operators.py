@@ -63,6 +63,15 @@ def test_repeated_passages(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_chosen_windows_fill_all_ranges():
+    rng = random.Random(4)
+    text = " ".join(str(rng.random()) for _ in range(20_000))
+    windows = repeats.Windows(repeats.W.read_words(repeats.pa.array([text])), 50)
+    for length in (13, 25, 50):
+        sizes = np.bincount(repeats.H.range_of(np.unique(windows.keys(length)), 8), minlength=8)
+        assert max(sizes) < 2 * min(sizes)
+
+
 def test_near_duplicates(docs, texts, empty):
     sets = {}
     for i, text in texts.items():
