@@ -81,8 +81,9 @@ class Passages:
                 low = max(words.first[text], self.first[item] + by)
                 high = min(words.first[text + 1], self.first[item + 1] + by)
                 window = min(WINDOW, int(self.first[item + 1] - self.first[item]))
+                differ = REPLACED if window == WINDOW else 0
                 same = np.concatenate(([0], np.cumsum(hashes[low:high] == self.hashes[low - by:high - by])))
-                if high - low >= window and (same[window:] - same[:-window]).max() >= window - REPLACED * window // WINDOW:
+                if high - low >= window and (same[window:] - same[:-window]).max() >= window - differ:
                     found.add((text, item))
         return found
 

@@ -162,6 +162,15 @@ def test_benchmark_passages(spark, empty):
     assert decontaminate.find_benchmark_items(empty, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_must_be_whole():
+    for length in range(8, 13):
+        item = VOCABULARY[:length]
+        changed = [" ".join([*item[:i], "replaced", *item[i + 1:]]) for i in range(length)]
+        texts = decontaminate.pa.array([" ".join(item), *changed])
+        found = decontaminate.Passages([1], [" ".join(item)]).find(decontaminate.W.read_words(texts, lower=True, plain=True))
+        assert found == {(0, 0)}
+
+
 def test_masks_find_any_two_replaced_words():
     for a in range(13):
         for b in range(a):
