@@ -23,9 +23,14 @@ END_OF_TEXT = 1
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents whose toxicity score, learned from the labelled ones, is 0.5 or more."""
+    """Leave out documents whose toxicity score, learned from the labelled ones, is 0.5 or more.
+
+    With too few labelled documents of either kind to learn from, all documents stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    if model.trees is None:
+        return docs
     return model.score(docs, into="_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
 
 

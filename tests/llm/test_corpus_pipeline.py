@@ -12,3 +12,9 @@ def test_near_duplicates_leave_one_row_of_each_group(spark):
     assert left.columns == docs.columns
     want = [(3, copied), (5, "a text of its own that stays"), (7, repeated), (9, nameless), (None, "v w x y z"), (8, None), (8, "")]
     assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, want))
+
+
+def test_labels_of_one_kind_drop_nothing(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    spark.range(10).selectExpr("id as doc_id", "1 as toxic").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 20
