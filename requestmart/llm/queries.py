@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestmart.llm import (decontaminate, jaccard, kneser_ney, lattice, packing, repeats, sharding, toxicity,
-                             warc)
+from requestmart.llm import (decontaminate, jaccard, kneser_ney, lattice, packing, periodic, repeats, sharding,
+                             text_quality, toxicity, warc)
 
 SHARDS = 40
 ROW_BYTES = 16  # what a row takes besides its text
@@ -105,3 +105,27 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id"))
     scored = model.score(docs, keep_text=False)
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def collapse_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's stretches of words that come round again, and a digest of its text without the repetitions."""
+    found = docs.select("doc_id", periodic.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    runs = F.coalesce("runs", F.array())
+    # The longest run; of equal ones the first, then that with the smallest period.
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    line = lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n"))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(F.transform(runs, line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(_words_joined(F.col("text")), 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+             F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2)
+    model = text_quality.train(docs, labels, "doc_id", "text", "quality")
+    return docs.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
