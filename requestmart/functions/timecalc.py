@@ -21,6 +21,12 @@ def hour_boundaries(end: Column, start: Column) -> Column:
     return (F.lit(24) * days + F.hour(end) - F.hour(start)).cast("long")
 
 
+def micros_of_day(time: Column) -> Column:
+    """Microseconds since midnight of a wall-clock value."""
+    minutes = (F.hour(time) * 60 + F.minute(time)).cast("long")
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 def utc_wallclock(instant: Column) -> Column:
     """The UTC wall-clock time of an instant, computed from epoch microseconds."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))

@@ -90,3 +90,39 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Deliveries whose payload cannot be decoded, copied unchanged."""
     flagged = with_decode_flag(messages)
     return flagged.where(~F.col(_OK)).select("message_id", "publish_time", "data")
+
+
+# A JSON string that isn't a field's name, with all names before it.
+_NAME_OR_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_TEXT_VALUE = rf'\G([^"]*+(?:{_NAME_OR_TEXT}\s*+:[^"]*+)*+){_NAME_OR_TEXT}'
+_LANDED_FIELDS = [*S.BUSINESS_COLUMNS, "streamed_at_utc"]
+
+
+def payload_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object, whatever they are called: an array of ``name`` and ``kind``.
+
+    ``kind`` is ``text``, ``other`` (numbers, truth values, nested ones) or NULL for a JSON null. Of a name that
+    is repeated, the last value counts.
+    """
+    # Read as a map of texts, strings and numbers look alike; so every string is first replaced by one letter.
+    values = F.from_json(F.regexp_replace(text, _TEXT_VALUE, '$1"s"'), "map<string, string>")
+    kind = lambda v: F.when(v == "s", "text").when(v.isNotNull(), "other")
+    in_order = F.array_sort(F.transform(F.map_entries(values), lambda e, i: F.struct(e["key"].alias("name"), i.alias("i"), kind(e["value"]).alias("kind"))))
+    following = lambda i: F.get(in_order, i + 1)["name"]
+    return F.filter(in_order, lambda e, i: ~following(i).eqNullSafe(e["name"]))
+
+
+def payload_field_profile(messages: DataFrame) -> DataFrame:
+    """Which fields the payloads of decodable messages have, and how often they are null or no text.
+
+    Copies of a message count once. The fields that landing uses are listed even if no message has them.
+    """
+    fields = with_decode_flag(messages).where(F.col(_OK)).select("message_id", "publish_time", payload_fields(payload_text(F.col("data"))).alias("fields"))
+    single = fields.groupBy("message_id").agg(F.first("publish_time").alias("publish_time"), F.first("fields").alias("fields"))
+    seen = single.select("publish_time", F.inline("fields")).select(F.col("name").alias("field_name"), "kind", "publish_time", F.lit(1).alias("n"))
+    landed = messages.sparkSession.createDataFrame([(c, None, None, 0) for c in _LANDED_FIELDS], seen.schema)
+    return seen.union(landed).groupBy("field_name").agg(
+        F.sum("n").alias("messages"), F.count_if((F.col("n") == 1) & F.col("kind").isNull()).alias("null_values"),
+        F.count_if(F.col("kind") == "other").alias("non_text_values"), F.min("publish_time").alias("first_seen"),
+        F.max("publish_time").alias("last_seen"),
+    ).withColumn("is_landed", F.col("field_name").isin(_LANDED_FIELDS))

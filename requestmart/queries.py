@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from requestmart import schema as S
 from requestmart.functions.timecalc import iso_utc_literal
 from requestmart.operators import conform, dedup, messages, paging, quality, upsert as up
-from requestmart.plans import batch, calendar, dashboard, merges, reports
+from requestmart.plans import batch, calendar, dashboard, merges, recurrence, reports
 from requestmart.session import new_run_folder
 from requestmart.sources import lake, tables, warehouse as wh
 from requestmart.streaming import landing
@@ -41,6 +41,7 @@ PAGE_SIZE = 50_000
 RECENT_RECORDS = 100
 TOP_K = 10
 HEAVY_HITTER_SHARE = 0.05
+RECURRENCE_DAYS = 30
 
 
 # ---------------------------------------------------------------- inputs
@@ -192,6 +193,10 @@ def quarantine_bad_messages(spark, data_dir):
     return messages.quarantine_messages(messages_table(spark, data_dir))
 
 
+def payload_field_profile(spark, data_dir):
+    return messages.payload_field_profile(messages_table(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reports
 
 def top_complaint_types(spark, data_dir, k: int = TOP_K):
@@ -275,6 +280,10 @@ def agency_time_to_resolve(spark, data_dir, as_of: datetime = RESOLVED_AS_OF):
     return reports.agency_time_to_resolve(latest_upstream(spark, data_dir), as_of)
 
 
+def recurring_complaints_by_agency(spark, data_dir, days: int = RECURRENCE_DAYS):
+    return recurrence.recurring_complaints_by_agency(source(spark, data_dir), days)
+
+
 def reconcile_fact_with_source(spark, data_dir):
     """Every request that the fact and upstream don't agree on, with the columns that differ."""
     names = [c.fact for c in S.COLUMNS if c.fact != S.KEY]

@@ -479,3 +479,21 @@ SELECT agency, count(*)::BIGINT AS with_due,
        round(count(*) FILTER (WHERE closed_at <= due_at) / nullif(count(closed_at), 0), 6) AS on_time_share
 FROM request_fact WHERE created_at IS NOT NULL AND due_at IS NOT NULL GROUP BY agency
 """
+
+RECURRING_COMPLAINTS_BY_AGENCY_SQL = f"""
+WITH r AS (
+    SELECT unique_key, agency, lower(trim(complaint_type, ' ')) AS problem, lower(trim(incident_address, ' ')) AS address,
+           {wallclock_sql('created_date')} AS created, {wallclock_sql('closed_date')} AS closed
+    FROM request_source
+), closures AS (
+    SELECT * FROM r WHERE unique_key IS NOT NULL AND closed >= created AND problem <> '' AND address <> ''
+), judged AS (
+    SELECT agency, unique_key, bool_or(EXISTS (
+        SELECT 1 FROM r WHERE r.problem = c.problem AND r.address = c.address AND r.unique_key <> c.unique_key
+            AND r.created > c.closed AND r.created <= c.closed + INTERVAL {24 * Q.RECURRENCE_DAYS} HOUR)) AS recurred
+    FROM closures c GROUP BY agency, unique_key
+)
+SELECT agency, count(*)::BIGINT AS closed_requests, count(*) FILTER (WHERE recurred)::BIGINT AS recurred,
+       round(count(*) FILTER (WHERE recurred) / count(*), 6) AS recurred_share
+FROM judged GROUP BY agency
+"""

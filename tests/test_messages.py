@@ -119,3 +119,25 @@ def test_messages_stream_reads_a_folder_of_part_files(spark, scratch, data_root)
     table.repartition(3).write.parquet(f"{scratch}/request_messages.parquet")
     landed = queries.stream_land_messages(spark, scratch)
     assert landed.count() == queries.decode_request_messages(spark, scratch).count() > 0
+
+
+def test_payload_field_profile(spark):
+    from requestmart.operators.messages import payload_field_profile
+
+    # Made-up payloads with fields that landing doesn't know.
+    payloads = ['{"unique_key": "1", "city": null, "n": 1, "new:\\"x": "a:b"}', '{"unique_key": 7, "n": "1", "t": true}',
+                '{"d": "first", "d": null, "e": null, "e": {"f": 1, "f": "s"}}', '{"location": {"x": "s", "y": []}, "": "s", "é": "\\u0073"}',
+                '{"long": "' + 'x\\n' * 20_000 + '"}', "{}", "[1]", '{"bad"']
+    rows = [(str(i), datetime(2024, 1, i + 1, tzinfo=timezone.utc), bytearray(p.encode())) for i, p in enumerate(payloads)]
+    found = payload_field_profile(spark.createDataFrame(rows + rows[:3], S.MESSAGE_SCHEMA).repartition(4))
+    assert found.columns == ["field_name", "messages", "null_values", "non_text_values", "first_seen", "last_seen", "is_landed"]
+    got = {r["field_name"]: tuple(r)[1:4] for r in found.collect() if r["messages"]}
+    want = {}
+    for payload in payloads[:6]:
+        for name, value in json.loads(payload).items():
+            n, nulls, others = want.get(name, (0, 0, 0))
+            want[name] = (n + 1, nulls + (value is None), others + (value is not None and not isinstance(value, str)))
+    assert got == want
+    landed = {r["field_name"]: r for r in found.where("is_landed").collect()}
+    assert len(landed) == 20 and landed["agency"]["messages"] == 0 and landed["agency"]["first_seen"] is None
+    assert (landed["unique_key"]["first_seen"].day, landed["unique_key"]["last_seen"].day) == (1, 2)
