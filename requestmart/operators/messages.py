@@ -70,20 +70,20 @@ def decode_messages(messages: DataFrame, dataset_id: str, received_at: datetime
     extract time is the payload's stream time, or the receipt time when it is
     missing or empty.
     """
-    flagged = with_decode_flag(messages).where(F.col(_OK))
-    return decoded_columns(flagged, dataset_id, received_at)
+    return with_decode_flag(messages).where(F.col(_OK)).select(*staging_columns(dataset_id, received_at))
 
 
-def decoded_columns(flagged: DataFrame, dataset_id: str, received_at: datetime | None) -> DataFrame:
-    parsed = flagged.select(F.col(_PAYLOAD).alias("p"))
+def staging_columns(dataset_id: str, received_at: datetime | None) -> list[Column]:
+    """The 22 staging text columns from a parsed payload, all NULL where nothing could be decoded."""
     receipt = (
         F.lit(iso_utc_literal(received_at)) if received_at is not None else iso_utc_text(F.current_timestamp())
     )
-    cols = {c: F.col(f"p.{c}") for c in S.BUSINESS_COLUMNS}
-    cols["source_dataset_id"] = F.lit(dataset_id)
-    cols["source_partition_date"] = partition_day_text(F.col("p.created_date"))
-    cols["etl_extracted_at_utc"] = F.coalesce(F.nullif(F.col("p.streamed_at_utc"), F.lit("")), receipt)
-    return parsed.select(*[cols[c].alias(c) for c in S.RAW_COLUMNS])
+    p = F.col(_PAYLOAD)
+    cols = {c: p[c] for c in S.BUSINESS_COLUMNS}
+    cols["source_dataset_id"] = F.when(F.col(_OK), F.lit(dataset_id))
+    cols["source_partition_date"] = partition_day_text(p["created_date"])
+    cols["etl_extracted_at_utc"] = F.when(F.col(_OK), F.coalesce(F.nullif(p["streamed_at_utc"], F.lit("")), receipt))
+    return [cols[c].alias(c) for c in S.RAW_COLUMNS]
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:

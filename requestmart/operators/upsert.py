@@ -54,6 +54,9 @@ def upsert(
     """Merge ``source`` (one row per non-NULL key) into ``target``."""
     cols = target.columns
     src = source.select(*cols)
+    if broadcast_source is None:
+        # Measured and joined more than once, but typed and deduplicated once.
+        src = src.checkpoint()
     renamed = src.select(*[F.col(c).alias(_S + c) for c in cols], F.lit(True).alias(_IN_SOURCE))
     replace = _replace_condition(only_if_newer, version)
 

@@ -261,6 +261,22 @@ def _warehouse_gates(staged: DataFrame, typed: DataFrame, snapshot: tuple[DataFr
     return out
 
 
+def _days_between(first: date, last: date) -> list[date]:
+    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def stamp_days(records: DataFrame, dataset_id: str, extracted_at: DayInstant) -> DataFrame:
+    """Stamp lineage on records of several days, each extracted at its own instant; ``window_day`` holds the day."""
+    day = F.col("window_day")
+    return records.withColumns(
+        {
+            "source_partition_date": F.date_format(day, "yyyy-MM-dd"),
+            "source_dataset_id": F.lit(dataset_id),
+            "etl_extracted_at_utc": iso_utc_text(extracted_at(day)),
+        }
+    ).select(*S.SOURCE_COLUMNS, *S.LINEAGE_COLUMNS)
+
+
 def run_days(
     spark: SparkSession,
     source: DataFrame,
@@ -273,9 +289,9 @@ def run_days(
     existing_fact: DataFrame | None = None,
     strict: bool = False,
     warehouse_gates: bool = True,
-    skip_days: set[date] | frozenset = frozenset(),
+    only_days: list[date] | None = None,
 ) -> BatchReport:
-    """Extract, land, stage, gate and merge every created day in ``[first, last]``.
+    """Extract, land, stage, gate and merge every created day in ``[first, last]``, or only some of these days.
 
     With ``strict`` (a single daily run) an empty day or a failed staging gate
     raises :class:`BatchStopped` before the merge. Otherwise such days are
@@ -286,14 +302,12 @@ def run_days(
     report = BatchReport()
 
     window = range_window_scan(source, first, last)
-    if skip_days:
-        window = window.where(~F.col("window_day").isin(sorted(skip_days)))
+    if only_days is not None:
+        window = window.where(F.col("window_day").isin(only_days))
     counts = {r["window_day"]: r["n"] for r in
               window.groupBy("window_day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for offset in range((last - first).days + 1):
-        d = first + timedelta(days=offset)
-        if d not in skip_days:
-            report.days.append(DayResult(day=d, extracted_rows=int(counts.get(d, 0))))
+    for d in only_days if only_days is not None else _days_between(first, last):
+        report.days.append(DayResult(day=d, extracted_rows=int(counts.get(d, 0))))
     for r in report.days:
         if r.extracted_rows == 0:
             r.status, r.reason = "empty", "no upstream records were created on this day"
@@ -301,14 +315,7 @@ def run_days(
         save_report(spark, warehouse, report)
         raise BatchStopped(report.failed_days[0].reason, report)
 
-    day_col = F.col("window_day")
-    stamped = window.withColumns(
-        {
-            "source_partition_date": F.date_format(day_col, "yyyy-MM-dd"),
-            "source_dataset_id": F.lit(dataset_id),
-            "etl_extracted_at_utc": iso_utc_text(extracted_at(day_col)),
-        }
-    ).select(*S.SOURCE_COLUMNS, *S.LINEAGE_COLUMNS)
+    stamped = stamp_days(window, dataset_id, extracted_at)
     write_raw_lake(stamped, warehouse.lake, allow_empty=True)
 
     run_days_text = [r.day.isoformat() for r in report.days if r.status != "empty"]
@@ -398,10 +405,10 @@ def run_backfill(
     day that wasn't merged, so later days still win over earlier ones.
     """
     merged = merged_days(spark, warehouse, first, last) if resume else set()
-    days = (first + timedelta(days=i) for i in range((last - first).days + 1))
-    done = set(takewhile(merged.__contains__, days))
+    days = _days_between(first, last)
+    done = len(list(takewhile(merged.__contains__, days)))
     return run_days(
         spark, source, warehouse, first, last, dataset_id,
         instant_after_day(extract_after), instant_after_day(load_after), existing_fact, strict=False,
-        skip_days=frozenset(done),
+        only_days=days[done:] if done else None,
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from requestmart import schema as S
 from requestmart.functions.timecalc import iso_utc_literal
 from requestmart.operators import conform, dedup, messages, paging, quality, upsert as up
-from requestmart.plans import batch, calendar, dashboard, merges, recurrence, reports
+from requestmart.plans import batch, calendar, dashboard, merges, rebuild, recurrence, reports
 from requestmart.session import new_run_folder
 from requestmart.sources import lake, tables, warehouse as wh
 from requestmart.streaming import landing
@@ -35,6 +35,11 @@ LOADED_AT = datetime(2024, 3, 2, 6, 0, tzinfo=UTC)
 STREAMED_AT = datetime(2024, 7, 1, 0, 0, tzinfo=UTC)
 RECEIVED_AT = datetime(2024, 7, 7, 23, 0, tzinfo=UTC)
 STREAM_LOADED_AT = datetime(2024, 7, 8, 0, 0, tzinfo=UTC)
+# Jobs that put the fact right.
+KEPT_RECEIVED_AT = datetime(2024, 7, 8, 0, 0, tzinfo=UTC)
+REBUILT_AT = datetime(2024, 7, 8, 1, 0, tzinfo=UTC)
+REFRESH_EXTRACTED_AT = datetime(2024, 7, 2, 5, 0, tzinfo=UTC)
+REFRESH_LOADED_AT = datetime(2024, 7, 2, 6, 0, tzinfo=UTC)
 BACKLOG_AS_OF = datetime(2024, 6, 1)
 RESOLVED_AS_OF = datetime(2024, 7, 1)
 PAGE_SIZE = 50_000
@@ -363,10 +368,10 @@ def write_fact_partitioned(spark, data_dir):
 
 
 def ensure_fact_tables(spark, data_dir):
-    """Adopt the existing fact into the day-partitioned layout and create stream staging."""
+    """Adopt the existing fact, in the day-partitioned layout, and the existing stream staging table."""
     w = _warehouse(spark, "ensure_fact_tables")
     wh.ensure_fact_table(spark, w.fact, tables.read_table(spark, data_dir, "request_fact"))
-    wh.ensure_stream_staging(spark, w.stream_staging)
+    wh.ensure_stream_staging(spark, w.stream_staging, stream_staging_table(spark, data_dir))
     return wh.read_fact(spark, w.fact)
 
 
@@ -396,10 +401,11 @@ def daily_batch_backfill(spark, data_dir, first: date = FIRST_DAY, last: date =
 
 def stream_land_messages(spark, data_dir, dataset_id: str = S.DEFAULT_DATASET_ID,
                          received_at: datetime = RECEIVED_AT):
+    """Append all deliveries to the staging table of earlier sessions; returns the rows that came in."""
     w = _warehouse(spark, "stream_land_messages")
-    landing.land_messages(messages_stream(spark, data_dir), w.stream_staging, w.quarantine,
-                          f"{w.checkpoints}/landing", dataset_id, received_at)
-    return landing.read_stream_staging(spark, w.stream_staging)
+    wh.ensure_stream_staging(spark, w.stream_staging, stream_staging_table(spark, data_dir))
+    landing.land_messages(messages_stream(spark, data_dir), w.stream_staging, f"{w.checkpoints}/landing", dataset_id, received_at)
+    return landing.read_landed(spark, w.stream_staging)
 
 
 def stream_session(spark, data_dir, received_at: datetime = RECEIVED_AT, loaded_at: datetime = STREAM_LOADED_AT):
@@ -431,3 +437,31 @@ def backfill_day_report(spark, data_dir, first: date = FIRST_DAY, last: date = L
     report = batch.run_backfill(spark, source(spark, data_dir), w, first, last,
                                 existing_fact=tables.read_table(spark, data_dir, "request_fact"))
     return batch.read_reports(spark, w).where(F.col("run_id") == report.run_id).drop("run_id", "recorded_at")
+
+
+def rebuild_fact(spark, data_dir, dataset_id: str = S.DEFAULT_DATASET_ID, received_at: datetime = KEPT_RECEIVED_AT,
+                 loaded_at: datetime = REBUILT_AT):
+    """Land both feeds whole, then rebuild the fact from what was landed."""
+    w = _warehouse(spark, "rebuild_fact")
+    rebuild.land_all_days(source(spark, data_dir), w, dataset_id, batch.instant_after_day(batch.DEFAULT_EXTRACT_AFTER))
+    wh.ensure_stream_staging(spark, w.stream_staging, stream_staging_table(spark, data_dir))
+    landing.land_messages(messages_stream(spark, data_dir), w.stream_staging, f"{w.checkpoints}/landing", dataset_id, received_at)
+    rebuild.rebuild_fact(spark, w, loaded_at)
+    return wh.read_fact(spark, w.fact)
+
+
+def repair_fact(spark, data_dir):
+    """The fact with one row per request, each with a creation time."""
+    w = _warehouse(spark, "repair_fact")
+    wh.ensure_fact_table(spark, w.fact, tables.read_table(spark, data_dir, "request_fact"))
+    rebuild.repair_fact(spark, w, source(spark, data_dir))
+    return wh.read_fact(spark, w.fact)
+
+
+def refresh_missed_days(spark, data_dir, extracted_at: datetime = REFRESH_EXTRACTED_AT, loaded_at: datetime = REFRESH_LOADED_AT,
+                        dataset_id: str = S.DEFAULT_DATASET_ID):
+    """The fact after every day with missed closures was run again."""
+    w = _warehouse(spark, "refresh_missed_days")
+    rebuild.refresh_missed_days(spark, source(spark, data_dir), w, extracted_at, loaded_at, dataset_id,
+                                existing_fact=tables.read_table(spark, data_dir, "request_fact"))
+    return wh.read_fact(spark, w.fact)

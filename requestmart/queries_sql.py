@@ -497,3 +497,52 @@ SELECT agency, count(*)::BIGINT AS closed_requests, count(*) FILTER (WHERE recur
        round(count(*) FILTER (WHERE recurred) / count(*), 6) AS recurred_share
 FROM judged GROUP BY agency
 """
+
+
+# ---------------------------------------------------------------- jobs that put the fact right
+
+def _all_staged(received_at: datetime) -> str:
+    return f"SELECT {RAW_COLS} FROM stream_staging UNION ALL SELECT {RAW_COLS} FROM ({_decoded(received_at)})"
+
+
+_WHOLE_LAKE = _lake_range(date(1, 1, 2), date(9998, 12, 31))
+_POOL = f"""
+SELECT {typed_select()}, 1 AS from_lake FROM ({_WHOLE_LAKE})
+UNION ALL SELECT {typed_select()}, 0 FROM ({_all_staged(Q.KEPT_RECEIVED_AT)})
+"""
+REBUILD_FACT_SQL = f"""
+SELECT {TYPED_COLS}, {_instant(Q.REBUILT_AT)} AS etl_loaded_at,
+       CASE WHEN from_lake = 1 THEN 'batch' ELSE 'streaming' END AS ingestion_source
+FROM (SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY {_DEDUP_ORDER}, from_lake DESC) AS rn
+      FROM ({_POOL}) WHERE unique_key IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_STREAM_VERSIONS_SQL = _latest(f"SELECT {typed_select()} FROM ({_all_staged(Q.KEPT_RECEIVED_AT)})")
+
+_REPAIRED_COLS = ", ".join(f"coalesce(f.created_at, c.created) AS {c}" if c == "created_at" else f"f.{c}" for c in S.FACT_COLUMNS)
+_REPAIR_ORDER = ", ".join(["etl_extracted_at DESC NULLS LAST"] + [
+    f"{c} DESC NULLS LAST" for c in S.FACT_COLUMNS if c not in ("unique_key", "etl_extracted_at")])
+REPAIR_FACT_SQL = f"""
+WITH c AS (SELECT unique_key, min({wallclock_sql('created_date')}) AS created FROM request_source GROUP BY unique_key),
+f AS (SELECT {_REPAIRED_COLS} FROM request_fact f LEFT JOIN c ON f.unique_key = c.unique_key)
+SELECT {FACT_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY {_REPAIR_ORDER}) AS rn
+    FROM f WHERE created_at IS NOT NULL AND unique_key IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+def _refreshed_source() -> str:
+    missed = f"""SELECT DISTINCT CAST({wallclock_sql('created_date')} AS DATE) AS day FROM request_source
+        WHERE {wallclock_sql('closed_date')} IS NOT NULL AND unique_key IN (
+            SELECT unique_key FROM request_fact WHERE closed_at IS NULL AND unique_key IS NOT NULL)"""
+    instant = f"TIMESTAMP '{Q.REFRESH_EXTRACTED_AT:%Y-%m-%d %H:%M:%S}'"
+    lake = f"SELECT * FROM ({_lake_range(date(1, 1, 2), date(9998, 12, 31), instant)}) WHERE CAST(source_partition_date AS DATE) IN ({missed})"
+    gates = f"""SELECT source_partition_date FROM ({lake}) GROUP BY source_partition_date
+        HAVING count(*) FILTER (WHERE unique_key IS NULL) = 0 AND count(*) = count(DISTINCT unique_key)"""
+    typed = f"SELECT {typed_select()} FROM ({lake}) WHERE source_partition_date IN ({gates})"
+    latest = _latest(typed, "source_partition_date DESC NULLS LAST, " + _DEDUP_ORDER)
+    return f"SELECT *, {_instant(Q.REFRESH_LOADED_AT)} AS etl_loaded_at, 'batch' AS ingestion_source FROM ({latest})"
+
+
+REFRESH_MISSED_DAYS_SQL = _merge(_refreshed_source())

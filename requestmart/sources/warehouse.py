@@ -9,9 +9,10 @@ days it touches: the days of the source rows and the days of the target rows
 it matches. The merged rows are first stored whole beside the fact, together
 with the days they replace; then the days are rewritten from there. Whoever
 merges next finishes a rewrite that was stopped, so a merge takes effect whole
-or not at all. Days that end up empty are overwritten with an empty frame so no
-stale copy of a moved request survives. One writer at a time must own a fact
-location.
+or not at all. Stored in the fact's own layout, they are shuffled and sorted once;
+putting them in place is a copy. Days that end up empty are overwritten with an
+empty frame so no stale copy of a moved request survives. One writer at a time
+must own a fact location.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ STORED_FACT_SCHEMA = T.StructType(list(S.FACT_SCHEMA.fields) + [T.StructField(DA
 MAX_RECORDS_PER_FILE = 2_000_000
 # Folders of the stream staging table: rows of an older table, and rows the stream landed.
 ADOPTED, LANDED = "adopted", "landed"
+# What is recorded about a rewrite that hasn't ended.
+STATE = "days array<string>, first_load boolean"
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,16 @@ class Warehouse:
         return f"{self.root}/stg_stream"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/stg_stream_quarantine"
+    def latest_versions(self) -> str:
+        return f"{self.root}/stream_latest"
+
+    @property
+    def fact_quarantine(self) -> str:
+        return f"{self.root}/fact_quarantine"
+
+    @property
+    def refresh_plan(self) -> str:
+        return f"{self.root}/refresh_plan"
 
     @property
     def lake(self) -> str:
@@ -71,16 +82,19 @@ class Warehouse:
         return f"{self.root}/batch_day_reports"
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """What lies in a folder: files, or one folder a day."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def table_exists(spark: SparkSession, path: str, complete: bool = False) -> bool:
     """Whether a table is stored at ``path``; what a stopped first write left behind doesn't count.
 
     With ``complete`` the last write must have marked its end.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not files.exists(folder):
-        return False
-    names = [f.getPath().getName() for f in files.listStatus(folder)]  # files, or one folder a day
+    names = folder_names(spark, path)
     return "_SUCCESS" in names or not complete and any(n[0] not in "._" for n in names)
 
 
@@ -111,7 +125,11 @@ def layout_fact(df: DataFrame) -> DataFrame:
 
 def write_fact(df: DataFrame, path: str, replace_days_only: bool = True) -> None:
     """Write fact rows laid out by created day; by default only their days are replaced."""
-    writer = layout_fact(df).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    _write_days(layout_fact(df), path, replace_days_only)
+
+
+def _write_days(laid_out: DataFrame, path: str, replace_days_only: bool) -> None:
+    writer = laid_out.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if replace_days_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(DAY).parquet(path)
@@ -135,14 +153,30 @@ def ensure_fact_table(spark: SparkSession, path: str, existing: DataFrame | None
     table is created empty. An existing table is left as it is: reading it
     with the declared schema yields NULL for a column its files lack.
     """
-    finish_rewrite(spark, path)
-    if table_exists(spark, path):
-        return False
-    rows = existing if existing is not None else spark.createDataFrame([], S.FACT_SCHEMA)
-    _rewrite_days(spark, path, conform_fact(rows), set())
+    if not _pending_rewrite(spark, path)["first_load"]:
+        finish_rewrite(spark, path)
+        if table_exists(spark, path):
+            return False
+    # Rows of a load that was stopped are overwritten by the next one.
+    _note_rewrite(spark, path, [], True)
+    write_fact(existing if existing is not None else spark.createDataFrame([], S.FACT_SCHEMA), path, replace_days_only=False)
+    if not _stored_days(spark, path):
+        _empty_day(spark, path, None)  # one file that tells the columns to whoever reads the table without naming them
+    _note_rewrite(spark, path, None)
     return True
 
 
+def replace_fact(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Put ``rows``, which may come from the fact itself, in place of the whole stored fact.
+
+    The fact stays as it is until all rows are stored beside it. A replacement
+    that was stopped after that is finished by the next writer.
+    """
+    if ensure_fact_table(spark, path, rows):
+        return
+    _rewrite_days(spark, path, rows, _stored_days(spark, path))
+
+
 def ensure_stream_staging(spark: SparkSession, path: str, existing: DataFrame | None = None) -> bool:
     """Create the stream staging table (22 text columns) if absent, with the rows of an older one if given.
 
@@ -183,37 +217,59 @@ def _partition_folder(path: str, day: date | None) -> str:
     return f"{path}/{DAY}={NULL_PARTITION if day is None else day.isoformat()}"
 
 
+def _stored_days(spark: SparkSession, path: str) -> set:
+    """The days that have a folder."""
+    names = (n.removeprefix(f"{DAY}=") for n in folder_names(spark, path) if n.startswith(f"{DAY}="))
+    return {None if n == NULL_PARTITION else date.fromisoformat(n) for n in names}
+
+
+def _empty_day(spark: SparkSession, path: str, day: date | None) -> None:
+    spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(_partition_folder(path, day))
+
+
 def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame, replaced: set) -> list:
     """Put ``rows`` in place of all stored rows of their days and of the ``replaced`` days; returns the emptied days."""
-    pending = f"{path}_pending"
-    rows.write.mode("overwrite").parquet(f"{pending}/rows")
+    _write_days(layout_fact(rows), f"{path}_pending/rows", replace_days_only=False)
     _note_rewrite(spark, path, [None if d is None else d.isoformat() for d in replaced])
     return finish_rewrite(spark, path)
 
 
-def _note_rewrite(spark: SparkSession, path: str, days: list | None) -> None:
+def _note_rewrite(spark: SparkSession, path: str, days: list | None, first_load: bool = False) -> None:
     """Record which days the pending rows replace, or that nothing is pending. Without a whole record nothing is."""
-    state = spark.createDataFrame([(days,)], "days array<string>").coalesce(1)
+    state = spark.createDataFrame([(days, first_load)], STATE).coalesce(1)
     state.write.mode("overwrite").parquet(f"{path}_pending/state")
 
 
+def _pending_rewrite(spark: SparkSession, path: str) -> dict:
+    """What was recorded last: the ``days`` to replace, and whether the table's first load hasn't ended."""
+    state = f"{path}_pending/state"
+    if not table_exists(spark, state, complete=True):
+        return {"days": None, "first_load": False}
+    return spark.read.schema(STATE).parquet(state).first().asDict()
+
+
+def _publish_days(spark: SparkSession, path: str) -> None:
+    """Copy the pending rows over their days. They are in order already, so nothing is shuffled."""
+    _write_days(read_stored_fact(spark, f"{path}_pending/rows"), path, replace_days_only=True)
+
+
 def finish_rewrite(spark: SparkSession, path: str) -> list:
     """Publish the pending rows of a merge, if any; running it again changes nothing."""
-    pending = f"{path}_pending"
-    if not table_exists(spark, f"{pending}/state", complete=True):
-        return []
-    days = spark.read.schema("days array<string>").parquet(f"{pending}/state").first()["days"]
-    if days is None:
+    state = _pending_rewrite(spark, path)
+    if state["first_load"]:
+        raise RuntimeError(f"the first load of {path} didn't end; run ensure_fact_table with its rows again")
+    if state["days"] is None:
         return []
-    rows = spark.read.schema(S.FACT_SCHEMA).parquet(f"{pending}/rows")
-    written = {r[0] for r in rows.select(F.to_date("created_at")).distinct().collect()}  # one row a day
-    write_fact(rows, path, replace_days_only=table_exists(spark, path))
-    left = [d for d in (None if d is None else date.fromisoformat(d) for d in days) if d not in written]
+    pending = f"{path}_pending/rows"
+    written = _stored_days(spark, pending)
+    if written:
+        _publish_days(spark, path)
+    left = [d for d in (None if d is None else date.fromisoformat(d) for d in state["days"]) if d not in written]
     emptied = [r[0] for r in read_stored_fact(spark, path).where(_day_filter(left)).select(DAY).distinct().collect()] if left else []
     for day in emptied:
-        spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(_partition_folder(path, day))
+        _empty_day(spark, path, day)
     _note_rewrite(spark, path, None)
-    spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(f"{pending}/rows")  # frees the space
+    spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(pending)  # frees the space
     return _sorted_days(emptied)
 
 

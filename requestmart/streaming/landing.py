@@ -3,10 +3,10 @@
 Landing is a Structured Streaming job: deliveries are decoded on the
 executors and appended to the stream staging table by Spark's file sink,
 whose commit log makes every micro-batch land exactly once, however often
-the job is stopped and restarted from its checkpoint. Undecodable payloads go
-to a quarantine table by a second query over the same source, so a bad
-payload never blocks good ones. There is no watermark: late deliveries are
-kept and compete in the merge like any other version.
+the job is stopped and restarted from its checkpoint. Each payload is parsed
+once: the one sink is split into decodable deliveries and quarantined ones, so
+a bad payload never blocks good ones. There is no watermark: late deliveries
+are kept and compete in the merge like any other version.
 
 A session lands what has arrived, then merges the whole staging history
 into the fact once. Merging per micro-batch would let arrival order beat
@@ -15,22 +15,25 @@ version order, so the merge never runs inside the stream.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from requestmart import schema as S
-from requestmart.operators.messages import decoded_columns, with_decode_flag
+from requestmart.operators.messages import staging_columns, with_decode_flag
 from requestmart.plans.merges import merge_source
 from requestmart.session import checkpoint_root
 from requestmart.sources.warehouse import (
     ADOPTED, LANDED, Warehouse, ensure_fact_table, ensure_stream_staging, persist_upsert, table_exists)
 
 
+LANDED_SCHEMA = T.StructType([*S.RAW_SCHEMA.fields, *S.MESSAGE_SCHEMA.fields, T.StructField("session", T.LongType()),
+                              T.StructField("decodable", T.BooleanType())])
+
+
 @dataclass
 class SessionReport:
     updated_rows: int
@@ -42,57 +45,56 @@ class SessionReport:
 def land_messages(
     messages: DataFrame,
     staging_path: str,
-    quarantine_path: str,
     checkpoint_path: str,
     dataset_id: str = S.DEFAULT_DATASET_ID,
     received_at: datetime | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    session: int = 0,
 ) -> None:
-    """Decode a stream of deliveries into staging and quarantine.
+    """Land a stream of deliveries: decodable ones as staging rows, the others unchanged in quarantine.
 
     With ``available_now`` the session processes what has arrived and stops;
     otherwise it runs until ``timeout_seconds`` and is then stopped. Either
-    way the next session resumes from the checkpoint.
+    way the next session resumes from the checkpoint. ``session`` is a number
+    kept with the landed rows, for jobs that read only what is new.
     """
     flagged = with_decode_flag(messages)
-    good = decoded_columns(flagged.where(F.col("__decodable")), dataset_id, received_at)
-    bad = flagged.where(~F.col("__decodable")).select("message_id", "publish_time", "data")
-
-    def start(frame: DataFrame, path: str, name: str):
-        writer = (
-            frame.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", f"{checkpoint_path}/{name}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-        return writer.start(path)
-
-    queries = [start(good, f"{staging_path}/{LANDED}", "staging"), start(bad, quarantine_path, "quarantine")]
-    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    bad = [F.when(~F.col("__decodable"), F.col(c)).alias(c) for c in S.MESSAGE_SCHEMA.names]
+    landed = flagged.select(*staging_columns(dataset_id, received_at), *bad, F.lit(session).cast("long").alias("session"),
+                            F.col("__decodable").alias("decodable"))
+    writer = (
+        landed.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("session", "decodable")
+        .option("checkpointLocation", checkpoint_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    query = writer.start(f"{staging_path}/{LANDED}")
     try:
-        for q in queries:
-            if deadline is None:
-                q.awaitTermination()
-                continue
-            remaining = deadline - time.monotonic()
-            if remaining <= 0 or q.awaitTermination(remaining) is False:
-                q.stop()
+        query.awaitTermination(timeout_seconds) if timeout_seconds is not None else query.awaitTermination()
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"stream landing failed: {q.exception()}")
+        if query.isActive:
+            query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream landing failed: {query.exception()}")
+
+
+def read_landed(spark: SparkSession, staging_path: str, decodable: bool = True, after_session: int = -1) -> DataFrame:
+    """What the stream landed: staging rows, or with ``decodable=False`` the quarantined deliveries."""
+    columns = S.RAW_COLUMNS if decodable else S.MESSAGE_SCHEMA.names
+    path = f"{staging_path}/{LANDED}"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], S.RAW_SCHEMA if decodable else S.MESSAGE_SCHEMA)
+    rows = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return rows.where((F.col("decodable") == decodable) & (F.col("session") > after_session)).select(*columns)
 
 
 def read_stream_staging(spark: SparkSession, staging_path: str) -> DataFrame:
     """The whole staging history: rows adopted from an older table and all rows landed since."""
-    folders = [p for p in (f"{staging_path}/{ADOPTED}", f"{staging_path}/{LANDED}") if table_exists(spark, p)]
+    landed, adopted = read_landed(spark, staging_path), f"{staging_path}/{ADOPTED}"
     # Read one by one: Spark takes the stream's log into account only for a folder read alone.
-    parts = [spark.read.schema(S.RAW_SCHEMA).parquet(p) for p in folders]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], S.RAW_SCHEMA)
+    return spark.read.schema(S.RAW_SCHEMA).parquet(adopted).unionByName(landed) if table_exists(spark, adopted) else landed
 
 
 def stream_merge_source(staging: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -119,8 +121,7 @@ def run_stream_session(
     checkpoint_root(spark)
     ensure_stream_staging(spark, warehouse.stream_staging, earlier_staging)
     land_messages(
-        messages, warehouse.stream_staging, warehouse.quarantine, f"{warehouse.checkpoints}/landing",
-        dataset_id, received_at, timeout_seconds,
+        messages, warehouse.stream_staging, f"{warehouse.checkpoints}/landing", dataset_id, received_at, timeout_seconds,
     )
     ensure_fact_table(spark, warehouse.fact, existing_fact)
     staging = read_stream_staging(spark, warehouse.stream_staging)

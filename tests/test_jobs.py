@@ -99,7 +99,7 @@ def test_stream_landing_restart_and_quarantine(spark, scratch):
     inbox = f"{scratch}/inbox"
     w = Warehouse(f"{scratch}/wh")
     write_messages(spark, inbox, [("a", payload("1", "Open", "2024-06-01T00:00:00+00:00")), ("b", b"{bad")])
-    args = (w.stream_staging, w.quarantine, f"{w.checkpoints}/landing")
+    args = (w.stream_staging, f"{w.checkpoints}/landing")
     landing.land_messages(tables.read_messages_stream(spark, inbox), *args)
     write_messages(spark, inbox, [("c", payload("1", "Closed", "2024-06-02T00:00:00+00:00")),
                                   ("a", payload("1", "Open", "2024-06-01T00:00:00+00:00"))])
@@ -107,10 +107,10 @@ def test_stream_landing_restart_and_quarantine(spark, scratch):
     landing.land_messages(tables.read_messages_stream(spark, inbox), *args)
     staged = landing.read_stream_staging(spark, w.stream_staging)
     assert sorted(r.status for r in staged.collect()) == ["Closed", "Open", "Open"]
-    assert [r.message_id for r in spark.read.parquet(w.quarantine).collect()] == ["b"]
+    assert [r.message_id for r in landing.read_landed(spark, w.stream_staging, decodable=False).collect()] == ["b"]
     # One uninterrupted run over the same files lands the same rows.
     other = Warehouse(f"{scratch}/wh2")
-    landing.land_messages(tables.read_messages_stream(spark, inbox), other.stream_staging, other.quarantine,
+    landing.land_messages(tables.read_messages_stream(spark, inbox), other.stream_staging,
                           f"{other.checkpoints}/landing")
     assert sorted(map(tuple, landing.read_stream_staging(spark, other.stream_staging).collect())) == \
         sorted(map(tuple, staged.collect()))
@@ -173,6 +173,17 @@ def test_published_view_follows_the_fact(spark, scratch):
     assert sorted(r.status for r in spark.table("vw_test_requests").collect()) == ["Closed", "Open"]
 
 
+def test_published_view_opens_on_an_empty_fact(spark, scratch):
+    from requestmart.plans.dashboard import publish_view
+    from requestmart.sources.warehouse import ensure_fact_table, persist_upsert
+
+    path = f"{scratch}/fact"
+    ensure_fact_table(spark, path)
+    assert publish_view(spark, path, "vw_test_empty").collect() == []
+    persist_upsert(spark, path, fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, None)]))
+    assert [r.unique_key for r in spark.table("vw_test_empty").collect()] == ["1"]
+
+
 def test_micro_batch_size_does_not_change_landed_rows(spark, scratch):
     inbox = f"{scratch}/inbox"
     for i in range(4):
@@ -182,9 +193,9 @@ def test_micro_batch_size_does_not_change_landed_rows(spark, scratch):
     for files in (None, 1):
         w = Warehouse(f"{scratch}/wh{files}")
         stream = tables.read_messages_stream(spark, inbox, max_files_per_trigger=files)
-        landing.land_messages(stream, w.stream_staging, w.quarantine, f"{w.checkpoints}/landing")
+        landing.land_messages(stream, w.stream_staging, f"{w.checkpoints}/landing")
         staged = sorted(map(tuple, landing.read_stream_staging(spark, w.stream_staging).collect()))
-        bad = sorted(r.message_id for r in spark.read.parquet(w.quarantine).collect())
+        bad = sorted(r.message_id for r in landing.read_landed(spark, w.stream_staging, decodable=False).collect())
         outcomes.append((staged, bad))
     assert outcomes[0] == outcomes[1]
     assert len(outcomes[0][0]) == 4 and outcomes[0][1] == ["x0", "x1", "x2", "x3"]
@@ -223,7 +234,7 @@ def test_time_bounded_session_stops(spark, scratch):
     w = Warehouse(f"{scratch}/wh")
     write_messages(spark, inbox, [("a", payload("1", "Open", "2024-06-01T00:00:00+00:00"))])
     start = time.monotonic()
-    landing.land_messages(tables.read_messages_stream(spark, inbox), w.stream_staging, w.quarantine,
+    landing.land_messages(tables.read_messages_stream(spark, inbox), w.stream_staging,
                           f"{w.checkpoints}/landing", available_now=False, timeout_seconds=12)
     assert time.monotonic() - start < 60
     assert not [q for q in spark.streams.active]

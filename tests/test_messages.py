@@ -117,6 +117,7 @@ def test_messages_stream_reads_a_folder_of_part_files(spark, scratch, data_root)
 
     table = queries.messages_table(spark, f"{data_root}/sf0.001")
     table.repartition(3).write.parquet(f"{scratch}/request_messages.parquet")
+    queries.stream_staging_table(spark, f"{data_root}/sf0.001").write.parquet(f"{scratch}/stream_staging.parquet")
     landed = queries.stream_land_messages(spark, scratch)
     assert landed.count() == queries.decode_request_messages(spark, scratch).count() > 0
 

@@ -127,9 +127,9 @@ def test_stopped_merge_is_finished_by_the_next(spark, scratch, monkeypatch, stop
 
     with monkeypatch.context() as m:
         if stop_at == "pending":  # before the days are rewritten
-            m.setattr(warehouse, "write_fact", stop)
+            m.setattr(warehouse, "_publish_days", stop)
         elif stop_at == "half":  # the new day is written, the old one still holds the request
-            m.setattr(warehouse, "_partition_folder", stop)
+            m.setattr(warehouse, "_empty_day", stop)
         else:  # the rewrite is done but not recorded
             note = warehouse._note_rewrite
             m.setattr(warehouse, "_note_rewrite", lambda s, p, days: stop() if days is None else note(s, p, days))
@@ -148,3 +148,49 @@ def test_stopped_creation_keeps_the_older_fact(spark, scratch, monkeypatch):
     os.makedirs(f"{path}/_temporary")  # what a stopped write leaves
     assert ensure_fact_table(spark, path, old)
     assert [r.unique_key for r in read_fact(spark, path).collect()] == ["1"]
+
+
+def test_first_load_that_stopped_half_way_is_repeated(spark, scratch, monkeypatch):
+    path, old = f"{scratch}/fact", fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, 2)])
+    write = warehouse.write_fact
+
+    def half(rows, *args, **kwargs):
+        write(rows.where("unique_key = '1'"), *args, **kwargs)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "write_fact", half)
+        with pytest.raises(KeyboardInterrupt):
+            ensure_fact_table(spark, path, old)
+    with pytest.raises(RuntimeError, match="first load"):
+        persist_upsert(spark, path, fact_rows(spark, [("3", "Open", 1, 1)]))
+    assert ensure_fact_table(spark, path, old)
+    assert sorted(r.unique_key for r in read_fact(spark, path).collect()) == ["1", "2"]
+    assert not ensure_fact_table(spark, path, old)
+
+
+@pytest.mark.parametrize("stop_at", ["_rewrite_days", "_note_rewrite", "_publish_days", "_empty_day"])
+def test_whole_replacement_takes_effect_whole(spark, scratch, monkeypatch, stop_at):
+    path = f"{scratch}/fact"
+    ensure_fact_table(spark, path, fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, 2), ("3", "Open", 1, None)]))
+    before = sorted(r.unique_key for r in read_fact(spark, path).collect())
+    new = read_fact(spark, path).where("unique_key = '2'").unionByName(fact_rows(spark, [("4", "Open", 1, 3)])).checkpoint()
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, stop_at, lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.replace_fact(spark, path, new)
+    if stop_at != "_empty_day":
+        assert sorted(r.unique_key for r in read_fact(spark, path).collect()) == before
+    warehouse.replace_fact(spark, path, new)
+    assert sorted(r.unique_key for r in read_fact(spark, path).collect()) == ["2", "4"]
+
+
+def test_merged_rows_are_shuffled_for_writing_once(spark, scratch, monkeypatch):
+    path, writes = f"{scratch}/fact", []
+    write = warehouse._write_days
+    monkeypatch.setattr(warehouse, "_write_days", lambda rows, *a, **k: (
+        writes.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *a, **k)))
+    ensure_fact_table(spark, path, fact_rows(spark, [("1", "Open", 1, 1)]))
+    assert len(writes) == 1
+    persist_upsert(spark, path, fact_rows(spark, [("1", "Closed", 2, 2)]))
+    assert ["rangepartitioning" in plan for plan in writes] == [True, True, False]
