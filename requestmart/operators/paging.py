@@ -85,30 +85,23 @@ def _ahead_or_tied(t, k, cut_t, cut_k) -> F.Column:
 def most_recent(source: DataFrame, n: int = 100, key: str = S.KEY) -> DataFrame:
     """Distinct rows ranked by creation time (newest first) then key; ranks up to ``n``.
 
-    Rows equal in both share a rank. A cut-off is found with a bounded top-m
-    (m starting at n, doubled only when repeated rows leave fewer than n
-    distinct candidates), so only rows near the top are deduplicated and
-    ranked; the full table is never sorted or shuffled whole.
+    Rows equal in both share a rank. The n-th distinct pair of time and key is
+    the cut-off; pairs are told apart inside the tasks first, so rows that
+    repeat weigh nothing. Only rows at or above it are deduplicated and ranked;
+    the full table is never sorted or shuffled whole.
     """
     if n <= 0:
         raise ValueError("n must be positive")
     t, k = F.col(_T), F.col(key)
     readable = source.withColumn(_T, parse_wallclock(F.col("created_date"))).where(t.isNotNull())
     order = [t.desc(), k.asc_nulls_last()]
-    m = n
-    while True:
-        cut = readable.select(_T, key).orderBy(*order).offset(m - 1).limit(1).first()
-        if cut is None:
-            candidates = readable
-        else:
-            # Readable texts start with their date, so this text bound is implied by
-            # the exact test and lets the scan skip row groups of older days.
-            not_older = F.col("created_date") >= F.lit(cut[0].date().isoformat())
-            candidates = readable.where(not_older & _ahead_or_tied(t, k, cut[0], cut[1]))
-        distinct = candidates.dropDuplicates()
-        if cut is None or distinct.count() >= n:
-            break
-        m *= 2
+    cut = readable.select(_T, key).distinct().orderBy(*order).offset(n - 1).limit(1).first()
+    if cut is not None:
+        # Readable texts start with their date, so this text bound is implied by
+        # the exact test and lets the scan skip row groups of older days.
+        not_older = F.col("created_date") >= F.lit(cut[0].date().isoformat())
+        readable = readable.where(not_older & _ahead_or_tied(t, k, cut[0], cut[1]))
+    distinct = readable.dropDuplicates()
     # The candidates are the rows at or above the cut-off: a bounded set.
     ranked = distinct.withColumn("__rank", F.rank().over(Window.orderBy(*order)))
     return ranked.where(F.col("__rank") <= n).select(*source.columns)

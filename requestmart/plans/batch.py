@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from itertools import takewhile
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -304,9 +304,20 @@ def run_days(
     window = range_window_scan(source, first, last)
     if only_days is not None:
         window = window.where(F.col("window_day").isin(only_days))
-    counts = {r["window_day"]: r["n"] for r in
-              window.groupBy("window_day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for d in only_days if only_days is not None else _days_between(first, last):
+    stamped = stamp_days(window, dataset_id, extracted_at)
+    days = only_days if only_days is not None else _days_between(first, last)
+    if len(days) == 1 and not window.isEmpty():
+        # One day's records are counted while they are written, so the source is read once.
+        counted = Observation()
+        write_raw_lake(stamped, warehouse.lake, allow_empty=True, counted=counted)
+        counts = {days[0]: counted.get["rows"]}
+    elif len(days) == 1:
+        counts = {}
+    else:
+        counts = {r["window_day"]: r["n"] for r in
+                  window.groupBy("window_day").agg(F.count(F.lit(1)).alias("n")).collect()}
+        write_raw_lake(stamped, warehouse.lake, allow_empty=True)
+    for d in days:
         report.days.append(DayResult(day=d, extracted_rows=int(counts.get(d, 0))))
     for r in report.days:
         if r.extracted_rows == 0:
@@ -315,9 +326,6 @@ def run_days(
         save_report(spark, warehouse, report)
         raise BatchStopped(report.failed_days[0].reason, report)
 
-    stamped = stamp_days(window, dataset_id, extracted_at)
-    write_raw_lake(stamped, warehouse.lake, allow_empty=True)
-
     run_days_text = [r.day.isoformat() for r in report.days if r.status != "empty"]
     landed = read_raw_lake_range(spark, warehouse.lake, first, last).where(
         F.col("source_partition_date").isin(run_days_text)

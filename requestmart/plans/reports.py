@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestmart.functions.parsing import parse_wallclock
-from requestmart.functions.timecalc import hour_boundaries, utc_date
+from requestmart.functions.timecalc import hour_boundaries, micros_of_day, utc_date
 from requestmart.operators.conform import created_day
 from requestmart.operators.messages import with_decode_flag
 
@@ -223,7 +223,9 @@ def days_to_rerun(fact: DataFrame, source: DataFrame, key: str = "unique_key") -
 def open_backlog_age_buckets(view: DataFrame, as_of: datetime) -> DataFrame:
     """Requests open at a wall-clock time, per agency and age in full days."""
     t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
-    age = F.timestamp_diff("DAY", F.col("created_at"), t)
+    # Full days between wall-clock times; a session zone's daylight-saving rule plays no part.
+    unfinished = (micros_of_day(t) < micros_of_day(F.col("created_at"))).cast("int")
+    age = F.datediff(F.to_date(t), F.to_date(F.col("created_at"))) - unfinished
     band = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
     is_open = (F.col("created_at") <= t) & (F.col("closed_at").isNull() | (F.col("closed_at") > t))
     return view.where(is_open).groupBy("agency", band.alias("age_band")).agg(F.count("*").alias("open_requests"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
@@ -26,7 +26,7 @@ class EmptyExtract(ValueError):
     """There was nothing to land."""
 
 
-def write_raw_lake(stamped: DataFrame, root: str, allow_empty: bool = False) -> None:
+def write_raw_lake(stamped: DataFrame, root: str, allow_empty: bool = False, counted: Observation | None = None) -> None:
     """Land stamped records; each day present in ``stamped`` replaces its folder.
 
     Without any record nothing is written and ``EmptyExtract`` is raised,
@@ -34,10 +34,15 @@ def write_raw_lake(stamped: DataFrame, root: str, allow_empty: bool = False) ->
 
     The rebalance hint lets adaptive execution split a large day over several
     writers and merge small days, instead of one task per day.
+
+    ``counted`` receives the number of written records as ``rows``.
     """
     if not allow_empty and stamped.isEmpty():
         raise EmptyExtract("no records to land")
     laid_out = stamped.hint("rebalance", PARTITION)
+    if counted is not None:
+        # Behind the shuffle: a shuffled part that is computed again would count twice.
+        laid_out = laid_out.observe(counted, F.count(F.lit(1)).alias("rows"))
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -42,6 +42,19 @@ def test_most_recent_with_ties_and_repeats(spark):
         assert got == brute_most_recent(rows, n)
 
 
+def test_most_recent_when_the_newest_row_repeats(spark, monkeypatch):
+    from requestmart.operators import paging
+
+    newest = source_rows(spark, [("9", "2024-02-01T00:00:00.000", None, None)])
+    others = source_rows(spark, [(str(i), f"2024-01-0{i}T00:00:00.000", None, None) for i in range(1, 8)])
+    rows = newest.crossJoin(spark.range(100_000)).drop("id").unionByName(others)
+    cuts = []
+    cut = paging._ahead_or_tied
+    monkeypatch.setattr(paging, "_ahead_or_tied", lambda *a: cuts.append(a[2:]) or cut(*a))
+    assert sorted(r.unique_key for r in most_recent(rows, 3).collect()) == ["6", "7", "9"]
+    assert len(cuts) == 1  # found at once, however often a row repeats
+
+
 def test_ordered_page_positions(spark):
     rows = [(str(k), f"2024-01-01T10:{m:02d}:00.000", None, c) for k, m, c in
             [(5, 1, "b"), (3, 1, "a"), (4, 0, "z"), (1, 2, None), (2, 2, "a")]]

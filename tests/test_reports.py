@@ -37,6 +37,19 @@ def test_open_backlog_age_buckets(spark):
         [("A", "0-7", 2), ("A", "8-30", 1), ("A", "31-90", 1), ("A", "91+", 1), (None, "0-7", 1)], key=repr)
 
 
+def test_ages_don_t_depend_on_the_session_zone(spark):
+    # 7 days and 23.5 hours, over the night in which New York's clocks skip an hour.
+    t = datetime(2024, 3, 15, 23, 30)
+    view = spark.createDataFrame([("1", "A", datetime(2024, 3, 8), None)], FACT)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert rows(reports.open_backlog_age_buckets(view, t)) == [("A", "0-7", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_request_status_history(spark):
     at = lambda hour: datetime(2024, 1, 1, hour)
     staged = spark.createDataFrame([
