@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestmart.llm import words as W
+from requestmart.llm.labelled import labelled_texts
 
 # At most about this many labelled texts are learned from.
 LABELLED_ROWS = 6_000
@@ -120,12 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     counts as good. If the sample lacks good or bad texts, the model gives every
     text the share of good ones (0 without any).
     """
-    known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(
-        F.max(label_column).cast("int").alias("label"))
-    scale = 1_000_003
-    part = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(scale))
-    sample = known.where(part < int(scale * min(1.0, rows / max(known.count(), 1))))
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(F.broadcast(sample), "id")
+    texts = labelled_texts(docs, labels, id_column, text_column, label_column, rows, seed)
     # Only an id that many documents share can bring more texts than that.
     texts = texts.limit(2 * rows)
 
