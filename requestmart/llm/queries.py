@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from requestmart.llm import (decontaminate, jaccard, kneser_ney, lattice, packing, periodic, repeats, sharding,
                              text_quality, toxicity, warc)
+from requestmart.llm.labelled import labelled_texts
 
 SHARDS = 40
 ROW_BYTES = 16  # what a row takes besides its text
@@ -101,8 +102,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    labels = _table(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0)
+    model = toxicity.train(labelled_texts(docs, labels, "doc_id", "text", "toxic", toxicity.LABELLED_ROWS), label_column="label")
     scored = model.score(docs, keep_text=False)
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
