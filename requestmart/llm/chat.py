@@ -1,10 +1,10 @@
 """Render conversations with a chat template that can always be read back.
 
 A turn is ``[INST]role[/INST]text</s>``. Each turn is rendered plainly, parsed
-again and compared with its source; where a role or text holds marks of its own,
-they are escaped with backslashes and the turn is rendered again. The parser
-always undoes escapes, so a plain text that reads like an escaped one is also
-caught and escaped.
+again and compared with its source. A role or text that holds marks of its own
+doesn't parse, so nobody can forge a turn: the marks are escaped with backslashes
+and the turn is rendered again. The parser always undoes escapes, so a plain text
+that reads like an escaped one is also caught and escaped.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def render(role: Column, text: Column) -> Column:
 def parse(rendered: Column) -> Column:
     """The turns of a rendered conversation: an array of role and text; null where it isn't well-formed.
 
-    The grammar is deterministic: a turn ends at the first closing mark, its role at the first middle one.
+    The grammar is deterministic: a turn ends at the first closing mark, its role at the first middle one. Neither
+    a role nor a text may hold a mark.
     """
     parts = F.split(rendered, r"\Q" + CLOSE + r"\E", -1)
     turns = F.slice(parts, F.lit(1), F.size(parts) - 1)
@@ -43,7 +44,8 @@ def parse(rendered: Column) -> Column:
     def turn(part: Column) -> Column:
         middle = F.instr(part, F.lit(MIDDLE))
         begin = len(OPEN)
-        well = F.startswith(part, F.lit(OPEN)) & (middle > begin)
+        once = lambda mark: F.length(F.replace(part, F.lit(mark), F.lit(""))) == F.length(part) - len(mark)
+        well = F.startswith(part, F.lit(OPEN)) & (middle > begin) & once(OPEN) & once(MIDDLE)
         return F.when(well, F.struct(
             unescape(F.substring(part, F.lit(begin + 1), middle - 1 - begin)).alias("role"),
             unescape(F.substring(part, middle + len(MIDDLE), F.length(part))).alias("text")))
