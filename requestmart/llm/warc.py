@@ -20,6 +20,7 @@ import io
 import os
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,11 +38,11 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 WRITTEN = "archive string, number long, page_id long, payload_bytes long, payload_digest string"
 
 
-def _record(kind: str, page_id: str, url: str | None, digest: str, payload: bytes, refers_to: str | None = None) -> bytes:
+def _record(kind: str, record: str, date: str, url: str | None, digest: str, payload: bytes, refers_to: str | None = None) -> bytes:
     """One WARC record; a revisit has the HTTP header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if kind == "revisit" else http + payload
-    head = [f"WARC/1.1\r\nWARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>"]
+    head = [f"WARC/1.1\r\nWARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{record}>", f"WARC-Date: {date}"]
     if url is not None:
         head.append("WARC-Target-URI: " + quote(url, safe=":/?#[]@!$&'()*+,;=%~"))
     head += [f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response"]
@@ -51,6 +52,11 @@ def _record(kind: str, page_id: str, url: str | None, digest: str, payload: byte
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
+def _record_id(page: int | None, archive: str, number: int) -> str:
+    """The page, which may be missing or repeated, and the record's first place, which is its own."""
+    return f"{'' if page is None else page}:{archive}-{number}"
+
+
 def read_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
     """The records of an inflated archive: named fields, and the block."""
     while line := stream.readline():
@@ -63,17 +69,22 @@ def read_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], by
         yield fields, stream.read(int(fields["content-length"]))
 
 
-def _page(fields: dict[str, str], name: str) -> str | None:
+def _record_name(fields: dict[str, str], name: str) -> str | None:
     return fields[name][len("<urn:page:"):-1] if name in fields else None
 
 
-def _number(page: str | None) -> int | None:
+def _page(record: str | None) -> int | None:
+    page = (record or "").partition(":")[0]
     return int(page) if page else None
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
-                   payload_column: str = "html") -> DataFrame:
-    """Write every page as a response record, each archive as one gzip stream; one row for each record."""
+                   payload_column: str = "html", captured_at: datetime | None = None) -> DataFrame:
+    """Write every page as a response record, each archive as one gzip stream; one row for each record.
+
+    ``captured_at`` dates all records; by default that is now.
+    """
+    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches) -> Iterator[pa.RecordBatch]:
         out = None
@@ -85,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
                     out = gzip.open(f"{folder}/{name}.warc.gz", "wb", compresslevel=LEVEL)
                 payload = (text or "").encode()
                 digest = hashlib.sha256(payload).hexdigest()
-                out.write(_record("response", "" if page is None else str(page), url, digest, payload))
+                out.write(_record("response", _record_id(page, name, number), date, url, digest, payload))
                 rows.append((name, number, page, len(payload), digest))
                 number, filled = number + 1, filled + len(payload)
                 if filled >= ARCHIVE_BYTES:
@@ -103,10 +114,11 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
 
 def find_revisits(records: DataFrame, least_bytes: int = LEAST_REVISIT) -> DataFrame:
-    """Records whose payload also belongs to a page with a smaller id, with that page as ``refers_to``."""
+    """Records whose payload also belongs to a page with a smaller id, with that page's record as ``refers_to``."""
     large = records.where((F.col("payload_bytes") >= least_bytes) & F.col("page_id").isNotNull())
-    first = large.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    return large.join(first.drop("copies"), "payload_digest").where("page_id != refers_to").select("archive", "number", "refers_to")
+    first = large.groupBy("payload_digest").agg(F.min(F.struct("page_id", "archive", "number")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    record = F.concat(F.col("first.page_id").cast("string"), F.lit(":"), "first.archive", F.lit("-"), F.col("first.number").cast("string"))
+    return large.join(first.drop("copies"), "payload_digest").where("page_id != first.page_id").select("archive", "number", record.alias("refers_to"))
 
 
 def _one_by_one(archives: DataFrame, count: int) -> DataFrame:
@@ -131,18 +143,18 @@ def normalise(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame
                     for number, (fields, block) in enumerate(read_records(source)):
                         payload = block[block.index(b"\r\n\r\n") + 4:]
                         kind = "revisit" if number in refers else "response"
-                        page = _page(fields, "warc-record-id")
-                        member = gzip.compress(_record(kind, page, fields.get("warc-target-uri"), fields["warc-payload-digest"][7:],
+                        record = _record_name(fields, "warc-record-id")
+                        member = gzip.compress(_record(kind, record, fields["warc-date"], fields.get("warc-target-uri"), fields["warc-payload-digest"][7:],
                                                        payload, refers.get(number)), LEVEL, mtime=0)
                         out.write(member)
-                        index.write(f"{offset}\t{len(member)}\t{page}\n")
+                        index.write(f"{offset}\t{len(member)}\t{record}\n")
                         offset += len(member)
                 names.append(name)
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], names=["archive"])
 
     # An archive's revisits are never more than its records.
     by_archive = revisits.groupBy("archive").agg(F.collect_list(F.struct("number", "refers_to")).alias("revisits"))
-    none = F.array().cast("array<struct<number:bigint,refers_to:bigint>>")
+    none = F.array().cast("array<struct<number:bigint,refers_to:string>>")
     names = records.select("archive").distinct()
     work = names.join(by_archive, "archive", "left").withColumn("revisits", F.coalesce("revisits", none))
     return _one_by_one(work, names.count()).mapInArrow(rewrite, "archive string")
@@ -162,7 +174,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                         fields, block = next(read_records(io.BytesIO(gzip.decompress(source.read(int(length))))))
                         kind = fields["warc-type"]
                         payload = block[block.index(b"\r\n\r\n") + 4:] if kind == "response" else None
-                        rows.append((_number(_page(fields, "warc-record-id")), kind, _number(_page(fields, "warc-refers-to")),
+                        rows.append((_page(_record_name(fields, "warc-record-id")), kind, _page(_record_name(fields, "warc-refers-to")),
                                      fields["warc-payload-digest"][7:], payload))
                         held += len(payload or b"")
                         if held > 8 << 20:

@@ -245,6 +245,29 @@ def test_archives(spark):
         assert got[i] == (*kind, hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_records_have_the_required_fields(spark):
+    import gzip
+    import os
+    from datetime import datetime, timezone
+
+    folder = warc.mounted_folder(spark, "archives")
+    os.makedirs(folder)
+    rows = [(None, "u", "x" * 200), (None, "u", "x" * 200), (1, "u", "y" * 200), (1, "u", "z"), (2, "u", "y" * 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, folder, captured_at=datetime(2024, 1, 2, tzinfo=timezone.utc)).write.parquet(f"file://{folder}/written")
+    records = spark.read.parquet(f"file://{folder}/written")
+    found = []
+    for r in warc.normalise(records, warc.find_revisits(records), folder).collect():
+        with gzip.open(f"{folder}/{r.archive}.warc.gz") as archive:
+            found += [fields for fields, _ in warc.read_records(archive)]
+    assert all({"warc-record-id", "warc-date", "warc-type", "content-length"} <= set(fields) for fields in found)
+    assert {fields["warc-date"] for fields in found} == {"2024-01-02T00:00:00Z"}
+    names = [fields["warc-record-id"] for fields in found]
+    assert len(set(names)) == len(rows)
+    revisits = [fields for fields in found if fields["warc-type"] == "revisit"]
+    assert len(revisits) == 1 and revisits[0]["warc-refers-to"] in names
+
+
 def test_archives_are_dealt_over_tasks(spark):
     import os
 
