@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestmart.llm import decontaminate, jaccard, packing, repeats, toxicity
+from requestmart.llm.labelled import labelled_texts
 from requestmart.session import new_run_folder
 
 TOXIC = 0.5
@@ -27,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     With too few labelled documents of either kind to learn from, all documents stay.
     """
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = toxicity.train(labelled_texts(docs, labels, "doc_id", "text", "toxic", toxicity.LABELLED_ROWS), label_column="label")
     if model.trees is None:
         return docs
     return model.score(docs, into="_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
