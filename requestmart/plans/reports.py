@@ -164,17 +164,14 @@ def approx_top_complaint_types(source: DataFrame, share: float = 0.05,
     A mergeable frequent-items sketch keeps ``tracked`` counters per task;
     its count error is a small fraction of the total (about 3.5 / tracked).
     Types are reported when their estimate reaches ``share`` less half the
-    0.5-point tolerance, so every true heavy hitter is kept and no type below
-    the tolerance band is. When ``share`` is so small that the candidates
-    would not fit the sketch, exact counts are used instead.
+    0.5-point tolerance (or half of a smaller share), so every true heavy hitter is kept and no type below
+    the tolerance band is. A ``share`` so small that the candidates don't fit
+    the sketch is refused; more ``tracked`` counters allow for smaller ones.
     """
-    margin = 0.0025
+    margin = min(0.0025, share / 2)
     error = 4.0 / tracked
     if share - margin - error <= 0 or 1.0 / (share - margin - error) >= tracked:
-        typed = source.where(F.col("complaint_type").isNotNull())
-        total = typed.count()
-        counts = typed.groupBy("complaint_type").agg(F.count(F.lit(1)).cast("long").alias("approx_count"))
-        return counts.where(F.col("approx_count") >= F.lit(total * share))
+        raise ValueError(f"{tracked} counters can't tell types with a share of {share} apart")
     k = int(1.0 / (share - margin - error)) + 1
     sketch = source.agg(
         F.count("complaint_type").alias("n"),
@@ -239,16 +236,24 @@ def request_status_history(staged: DataFrame) -> DataFrame:
     version = "etl_extracted_at"
     others = [c for c in staged.columns if c not in ("unique_key", version)]
     versions = (staged.where(F.col("unique_key").isNotNull() & F.col(version).isNotNull())
-                .groupBy("unique_key", version).agg(F.max(F.struct(*others))["status"].alias("status")))
-    in_order = Window.partitionBy("unique_key").orderBy(version)
+                .groupBy("unique_key", F.col(version).alias("valid_from")).agg(F.max(F.struct(*others))["status"].alias("status"))
+                .withColumn("versions", F.lit(1)))
+    # Repeated statuses are drawn together day by day first, so a request with very many versions isn't sorted whole.
+    by_day = versions.withColumn("day", F.floor(F.unix_micros("valid_from") / 86_400_000_000))
+    periods = _status_periods(_status_periods(by_day, "unique_key", "day"), "unique_key")
+    following = F.lead("valid_from").over(Window.partitionBy("unique_key").orderBy("valid_from"))
+    return periods.select("unique_key", "status", "valid_from", following.alias("valid_to"), "versions")
+
+
+def _status_periods(versions: DataFrame, *within: str) -> DataFrame:
+    """One row for each unbroken series of versions with the same status."""
+    in_order = Window.partitionBy(*within).orderBy("valid_from")
     # The first version has no predecessor, which differs from one whose status is NULL.
     before = F.lag(F.struct("status")).over(in_order)
     starts = before.isNull() | ~before["status"].eqNullSafe(F.col("status"))
     numbered = versions.withColumn("starts", starts.cast("int")).withColumn("period", F.sum("starts").over(in_order))
-    periods = numbered.groupBy("unique_key", "period").agg(
-        F.first("status").alias("status"), F.min(version).alias("valid_from"), F.count("*").alias("versions"))
-    following = F.lead("valid_from").over(Window.partitionBy("unique_key").orderBy("period"))
-    return periods.select("unique_key", "status", "valid_from", following.alias("valid_to"), "versions")
+    return numbered.groupBy(*within, "period").agg(
+        F.first("status").alias("status"), F.min("valid_from").alias("valid_from"), F.sum("versions").alias("versions")).drop("period")
 
 
 def agency_time_to_resolve(requests: DataFrame, as_of: datetime) -> DataFrame:
