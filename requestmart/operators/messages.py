@@ -108,8 +108,9 @@ def payload_fields(text: Column) -> Column:
     values = F.from_json(F.regexp_replace(text, _TEXT_VALUE, '$1"s"'), "map<string, string>")
     kind = lambda v: F.when(v == "s", "text").when(v.isNotNull(), "other")
     in_order = F.array_sort(F.transform(F.map_entries(values), lambda e, i: F.struct(e["key"].alias("name"), i.alias("i"), kind(e["value"]).alias("kind"))))
-    following = lambda i: F.get(in_order, i + 1)["name"]
-    return F.filter(in_order, lambda e, i: ~following(i).eqNullSafe(e["name"]))
+    last_of_name = lambda fields: F.filter(fields, lambda e, i: ~F.get(fields, i + 1)["name"].eqNullSafe(e["name"]))
+    # Inside the array, the sorted fields have a name; otherwise they would be made again for each of them.
+    return F.get(F.transform(F.array(in_order), last_of_name), F.lit(0))
 
 
 def payload_field_profile(messages: DataFrame) -> DataFrame:

@@ -38,25 +38,27 @@ def recurring_complaints_by_agency(source: DataFrame, days: int = 30) -> DataFra
         "unique_key", "agency", _plain("complaint_type").alias("problem"), _plain("incident_address").alias("address"),
         parse_wallclock(F.col("created_date")).alias("created"), parse_wallclock(F.col("closed_date")).alias("closed"),
     ).where("unique_key is not null and created is not null and problem != '' and address != ''")
-    created = records.select(*PLACE, F.to_date("created").alias("day"), micros_of_day(F.col("created")).alias("at"), "unique_key")
-    closures = records.where("closed >= created").select(
-        *PLACE, F.to_date("closed").alias("day"), micros_of_day(F.col("closed")).alias("at"), "unique_key", "agency").distinct()
 
-    by_day = created.groupBy(*PLACE, "day").agg(F.min("unique_key").alias("low"), F.max("unique_key").alias("high"))
-    closing_days = closures.select(*PLACE, "day", F.lit(None).cast("string").alias("low"), F.lit(None).cast("string").alias("high"))
+    def event(time: str, days_before: int = 0, **keys: str) -> Column:
+        """A record's place in time, with its key as that of a closure (own) or of a request around it."""
+        return F.struct(F.date_sub(F.to_date(time), days_before).alias("day"), micros_of_day(F.col(time)).alias("at"),
+                        *((F.col(keys[c]) if c in keys else F.lit(None).cast("string")).alias(c) for c in ("agency", "own", "later", "earlier")))
+
+    # Creations stand in their own day, and once more in the day whose closures reach into theirs.
+    key = "unique_key"
+    events = records.select(*PLACE, F.inline(F.array_compact(F.array(
+        event("created", later=key), event("created", days, earlier=key),
+        F.when(F.col("closed") >= F.col("created"), event("closed", own=key, agency="agency"))))))
+
     whole = Window.partitionBy(*PLACE).orderBy(F.unix_date("day")).rangeBetween(1, days - 1)
-    between = by_day.union(closing_days).groupBy(*PLACE, "day").agg(F.min("low").alias("low"), F.max("high").alias("high")).select(
+    between = events.where("own is not null or later is not null").groupBy(*PLACE, "day").agg(
+        F.min("later").alias("low"), F.max("later").alias("high")).select(
         *PLACE, "day", *(how(c).over(whole).alias(f"{c}_between") for how, c in ((F.min, "low"), (F.max, "high"))))
 
-    # Creations stand in their own day, and once more in the day whose closures reach into theirs.
-    none = F.lit(None).cast("string")
-    ends = (closures.select(*PLACE, "day", "at", "agency", F.col("unique_key").alias("own"), none.alias("later"), none.alias("earlier"))
-            .union(created.select(*PLACE, "day", "at", none, none, "unique_key", none))
-            .union(created.select(*PLACE, F.date_sub("day", days), "at", none, none, none, "unique_key")))
     one_day = Window.partitionBy(*PLACE, "day")
     after = one_day.orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
     up_to = one_day.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    ends = ends.select("*", F.min("later").over(after).alias("low_after"), F.max("later").over(after).alias("high_after"),
+    ends = events.select("*", F.min("later").over(after).alias("low_after"), F.max("later").over(after).alias("high_after"),
                        F.min("earlier").over(up_to).alias("low_up_to"), F.max("earlier").over(up_to).alias("high_up_to"))
 
     found = ends.where("own is not null").join(between, [*PLACE, "day"])
