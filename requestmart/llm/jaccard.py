@@ -9,9 +9,11 @@ groups are joined on the shingles of their prefix.
 A shingle may stand in a large part of all documents, mostly near copies of each
 other. So pairs are not listed outright: first every node is compared with one
 node of its group, and every group with one group for each shingle and size
-class. What this links is taken together, and only pairs of groups whose members
-are still apart, and whose repeated shingles could suffice, are then expanded
-and compared. Sets are compared in full.
+class. What this links is taken together. Of the groups still apart, a pair is
+only looked at if its bitmaps allow a link: a set's bitmap holds, for each class
+of shingle hashes, whether the set has an odd number of them. Two sets differ in
+at least as many shingles as their bitmaps do in bits. The pairs left are then
+expanded and compared in full.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ from requestmart.session import new_run_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+# 64-bit words of a set's bitmap.
+BITMAP_WORDS = 8
+# Groups of each shingle that are compared with all others there before pairs are looked for.
+DRAWN = 8
 
 
 def shingles(words: W.Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +54,13 @@ def shingles(words: W.Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(keys)
 
 
+def bitmap(keys: np.ndarray) -> np.ndarray:
+    """For each class of hashes, whether an odd number of the keys fall in it, as whole numbers of 64 bits."""
+    bits = 64 * BITMAP_WORDS
+    odd = np.bincount((W.mix(keys) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _overlap(parts: Iterator[pa.RecordBatch], folder: str, percent: int) -> Iterator[pa.RecordBatch]:
     """Of pairs of stored sets, those that overlap enough."""
     opened: dict[str, np.ndarray] = {}
@@ -114,12 +127,13 @@ def link_by_shingles(docs: DataFrame, id_column: str = "doc_id", text_column: st
                     known = np.asarray(part["id"].is_valid())
                     able = known & (size > 0) & (100 * shared >= percent * size)
                     first = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                    node, at, prefix = [None] * part.num_rows, [None] * part.num_rows, [None] * part.num_rows
+                    node, at, prefix, bits = ([None] * part.num_rows for _ in range(4))
                     for i in np.flatnonzero(able).tolist():
                         own, n = slice(first[i], first[i + 1]), int(size[i])
                         repeated = times[own] > 1
                         mine, often = keys[own][repeated], times[own][repeated]
                         node[i] = int(np.bitwise_xor.reduce(W.mix(keys[own])).view(np.int64))
+                        bits[i] = bitmap(keys[own])
                         at[i] = done
                         out.write(mine.tobytes())
                         done += len(mine)
@@ -128,17 +142,18 @@ def link_by_shingles(docs: DataFrame, id_column: str = "doc_id", text_column: st
                         prefix[i] = mine[np.lexsort((mine, often))[:max(reach, 0)]].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [part["id"], pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array([name] * part.num_rows),
-                         pa.array(at, pa.int64()), pa.array(shared, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
-                        names=["id", "n", "node", "file", "at", "shared", "prefix"])
+                         pa.array(at, pa.int64()), pa.array(shared, pa.int64()), pa.array(prefix, pa.list_(pa.int64())),
+                         pa.array(bits, pa.list_(pa.int64()))],
+                        names=["id", "n", "node", "file", "at", "shared", "prefix", "bits"])
 
     path = new_run_folder(spark, "shingle-sets")
-    docs.mapInArrow(describe, "id long, n long, node long, file string, at long, shared long, prefix array<long>").write.parquet(path)
+    docs.mapInArrow(describe, "id long, n long, node long, file string, at long, shared long, prefix array<long>, bits array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
     described = sets.where("node is not null")
 
     # Equal sets are one node; nodes of equal size and prefix are one group.
     nodes = described.groupBy("node").agg(
-        F.min("id").alias("id"), F.min(F.struct("file", "at", "shared", "n")).alias("set"),
+        F.min("id").alias("id"), F.min(F.struct("file", "at", "shared", "n", "bits")).alias("set"),
         F.min(F.xxhash64("n", "prefix")).alias("group")).checkpoint()
     # The fewer shingles a set has to itself, the likelier it is what others were copied from.
     own = F.col("set")["n"] - F.col("set")["shared"]
@@ -156,11 +171,20 @@ def link_by_shingles(docs: DataFrame, id_column: str = "doc_id", text_column: st
     most = "least(shared_a, shared_b)"
     able = f"100 * {most} >= {percent} * greatest(n_a + n_b - {most}, n_a, n_b)"
 
+    # A set's bitmap, or of several sets the bits that all have and those that any has: pairs differ in so many at least.
+    words = range(BITMAP_WORDS)
+    differing = " + ".join(f"bit_count(all_a[{i}] & ~any_b[{i}]) + bit_count(all_b[{i}] & ~any_a[{i}])" for i in words)
+    close = f"{able} and {100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b)"
+
+    def side(df: DataFrame, x: str, on: str) -> DataFrame:
+        return df.select(on, *(F.col(c).alias(f"{c}_{x}") for c in df.columns if c != on))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            ends = nodes.select(F.col("node").alias(side), *(F.col("set")[c].alias(f"{c}_{side}") for c in ("file", "at", "shared", "n")))
-            pairs = pairs.join(ends, side)
-        return pairs.where(able).mapInArrow(lambda parts: _overlap(parts, f"{folder}/sets", percent), "a long, b long")
+        for x in "ab":
+            ends = nodes.select(F.col("node").alias(x), *(F.col("set")[c].alias(f"{c}_{x}") for c in ("file", "at", "shared", "n")),
+                                *(F.col("set.bits").alias(f"{c}_{x}") for c in ("all", "any")))
+            pairs = pairs.join(ends, x)
+        return pairs.where(close).mapInArrow(lambda parts: _overlap(parts, f"{folder}/sets", percent), "a long, b long")
 
     hubs = (index.groupBy("shingle", "class").agg(F.min(F.struct("own", "head")).alias("first"))
             .select("shingle", "class", F.col("first.head").alias("hub")))
@@ -168,28 +192,39 @@ def link_by_shingles(docs: DataFrame, id_column: str = "doc_id", text_column: st
             .union(index.join(hubs, ["shingle", "class"]).where("head != hub").select(F.col("hub").alias("a"), F.col("head").alias("b")))
             .distinct())
     links = verified(near).checkpoint()
-    joined = components(links)
-
-    # Groups whose members still lie apart: pairs of them by shingle, by way of the components that meet there.
-    placed = (grouped.join(joined, "node", "left").select("node", "group", F.coalesce("component", "node").alias("part"),
-                                                          F.col("set")["n"].alias("n"), F.col("set")["shared"].alias("shared")))
-    inside = placed.groupBy("group", "part").agg(F.min("n").alias("n"), F.max("shared").alias("shared"))
-    meeting = index.select("shingle", "group").join(inside, "group").checkpoint()
-    parts = meeting.groupBy("shingle", "part").agg(F.min("n").alias("n"), F.max("shared").alias("shared"))
-    several = parts.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1").select("shingle")
-    parts = parts.join(several, "shingle").checkpoint()
-    side = lambda df, x, on=(): df.select(*on, *(F.col(c).alias(f"{c}_{x}") for c in df.columns if c not in on))
-    apart = side(parts, "a", ["shingle"]).join(side(parts, "b", ["shingle"]), "shingle").where(f"part_a < part_b and {able}")
-    meet = lambda x: side(meeting, x, ["shingle"])
-    groups = (apart.select("shingle", "part_a", "part_b").join(meet("a"), ["shingle", "part_a"]).join(meet("b"), ["shingle", "part_b"])
-              .where(able).select("group_a", "part_a", "group_b", "part_b").distinct())
-    # The same holds inside a group whose first node isn't close to all others.
-    torn = side(inside, "a").join(side(inside, "b"), F.expr(f"group_a = group_b and part_a < part_b and {able}"))
-    groups = groups.union(torn.select("group_a", "part_a", "group_b", "part_b"))
-    members = placed.select("group", "part", "node")
-    rest = (groups.join(side(members, "a"), ["group_a", "part_a"]).join(side(members, "b"), ["group_b", "part_b"])
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
-    joined = components(links.union(verified(rest)))
+
+    def apart(joined: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Nodes with their component, the groups cut by component, and these by each shingle that several components have."""
+        placed = grouped.join(joined, "node", "left").select("node", "group", F.coalesce("component", "node").alias("part"), "set")
+        inside = placed.groupBy("group", "part").agg(
+            F.min("set.n").alias("n"), F.max("set.shared").alias("shared"),
+            *(F.array(*(how(F.col("set.bits")[i]) for i in words)).alias(c) for c, how in (("all", F.bit_and), ("any", F.bit_or)))).checkpoint()
+        meeting = index.select("shingle", "group").join(inside, "group")
+        several = meeting.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
+        return placed.select("node", "group", "part"), inside, meeting.join(several, "shingle").checkpoint()
+
+    def members(groups: DataFrame, placed: DataFrame) -> DataFrame:
+        """The pairs of nodes of some pairs of groups."""
+        for x in "ab":
+            groups = groups.join(side(placed, x, "node").withColumnRenamed("node", x), [f"group_{x}", f"part_{x}"])
+        return groups.select("a", "b")
+
+    # Groups drawn by hash for each shingle are compared with all others there, which unites most of what is linked.
+    placed, inside, meeting = apart(components(links))
+    drawn = (meeting.groupBy("shingle").agg(F.array_distinct(F.array(*(
+                F.min(F.struct(F.xxhash64("group", "part", F.lit(i)), "group", "part")) for i in range(DRAWN)))).alias("drawn"))
+             .select("shingle", F.explode("drawn").alias("drawn")).select("shingle", "drawn.group", "drawn.part").distinct()
+             .join(inside, ["group", "part"]))
+    pairs = ["group_a", "part_a", "group_b", "part_b"]
+    groups = side(drawn, "a", "shingle").join(side(meeting, "b", "shingle"), "shingle").where(f"part_a != part_b and {close}").select(pairs).distinct()
+    links = links.union(verified(members(groups, placed))).checkpoint()
+
+    # What still lies apart is compared by each shingle, and inside a group whose first node isn't close to all others.
+    placed, inside, meeting = apart(components(links))
+    groups = side(meeting, "a", "shingle").join(side(meeting, "b", "shingle"), "shingle").where(f"part_a < part_b and {close}").select(pairs).distinct()
+    torn = side(inside, "a", "group").join(side(inside, "b", "group"), "group").where(f"part_a < part_b and {close}")
+    groups = groups.union(torn.select(F.col("group").alias("group_a"), "part_a", F.col("group").alias("group_b"), "part_b"))
+    joined = components(links.union(verified(members(groups, placed))))
 
     whole = nodes.join(joined, "node", "left").select("node", "id", F.coalesce("component", "node").alias("part"))
     smallest = whole.groupBy("part").agg(F.min("id").alias("smallest"))
