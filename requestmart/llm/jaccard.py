@@ -9,8 +9,9 @@ groups are joined on the shingles of their prefix.
 A shingle may stand in a large part of all documents, mostly near copies of each
 other. So pairs are not listed outright: first every node is compared with one
 node of its group, and every group with one group for each shingle and size
-class. What this links is taken together. Of the groups still apart, a pair is
-only looked at if its bitmaps allow a link: a set's bitmap holds, for each class
+class. What this links is taken together, and a few groups drawn for each shingle
+are compared with all others there. Of the groups still apart, a pair is only
+looked at if its bitmaps allow a link: a set's bitmap holds, for each class
 of shingle hashes, whether the set has an odd number of them. Two sets differ in
 at least as many shingles as their bitmaps do in bits. The pairs left are then
 expanded and compared in full.
