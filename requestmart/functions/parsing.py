@@ -1,9 +1,9 @@
 """Tolerant typing of upstream text.
 
 Each function maps a text column to a typed column and yields NULL for text it
-cannot read; it never fails the row. Accepted spellings are first rewritten
-to one canonical form with ``regexp_replace``; only text in that canonical
-form reaches the cast. Spark's own lenient casts (which take ``2024``,
+cannot read; it never fails the row. Text in a canonical form goes to the cast
+as it is; other accepted spellings are first rewritten to that form with
+``regexp_replace``, and nothing else reaches the cast. Spark's own lenient casts (which take ``2024``,
 ``epoch`` or ``1.5d``) therefore never decide what is valid, and an
 impossible calendar date such as 2024-02-30 still fails the cast. Everything
 is a built-in column expression that runs inside whole-stage code generation.
@@ -24,6 +24,8 @@ _OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)"
 # optional fraction and an optional zone offset, which is ignored.
 _WALL_WITH_TIME = rf"^{_DATE}[T ]{_TIME}{_FRACTION}{_OFFSET}?\z"
 _DATE_ONLY = rf"^{_DATE}\z"
+# Most texts are spelled so that the cast takes them as they are; one test tells.
+_WALL_AS_IS = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?\z"
 _WALL_CANONICAL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
 
 # Instant text: as above, but the offset is honoured and its absence means UTC.
@@ -44,15 +46,20 @@ def wallclock_text(text: Column) -> Column:
 
 def parse_wallclock(text: Column) -> Column:
     """Text to a zone-less timestamp; a date alone means midnight."""
-    return wallclock_text(text).try_cast("timestamp_ntz")
+    return F.coalesce(F.when(text.rlike(_WALL_AS_IS), text), wallclock_text(text)).try_cast("timestamp_ntz")
 
 
-def parse_instant(text: Column) -> Column:
-    """ISO 8601 text to an instant; without an offset the text is read as UTC."""
+def instant_text(text: Column) -> Column:
+    """Canonical ``YYYY-MM-DDTHH:MM:SS[.ffffff]`` text with its offset, or NULL when not accepted."""
     canon = F.regexp_replace(text, _INSTANT_NO_OFFSET, "$1T$2$3+00:00")
     canon = F.regexp_replace(canon, _INSTANT_WITH_OFFSET, "$1T$2$3$4")
     canon = F.regexp_replace(canon, _DATE_ONLY, "$1T00:00:00+00:00")
-    return F.when(canon.rlike(_INSTANT_CANONICAL), canon).try_cast("timestamp")
+    return F.when(canon.rlike(_INSTANT_CANONICAL), canon)
+
+
+def parse_instant(text: Column) -> Column:
+    """ISO 8601 text to an instant; without an offset the text is read as UTC."""
+    return F.coalesce(F.when(text.rlike(_INSTANT_CANONICAL), text), instant_text(text)).try_cast("timestamp")
 
 
 def parse_number(text: Column) -> Column:

@@ -270,7 +270,7 @@ def stamp_days(records: DataFrame, dataset_id: str, extracted_at: DayInstant) ->
     day = F.col("window_day")
     return records.withColumns(
         {
-            "source_partition_date": F.date_format(day, "yyyy-MM-dd"),
+            "source_partition_date": day.cast("string"),
             "source_dataset_id": F.lit(dataset_id),
             "etl_extracted_at_utc": iso_utc_text(extracted_at(day)),
         }

@@ -3,6 +3,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from requestmart.functions import parsing
 from requestmart.functions.parsing import parse_day, parse_instant, parse_number, parse_wallclock
 from requestmart.functions.timecalc import hour_boundaries, iso_utc_text
 
@@ -65,6 +66,16 @@ def test_instant_is_zone_independent(spark, text, expected_utc):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_text_in_usual_form_is_not_rewritten(spark, monkeypatch):
+    for name in ("wallclock_text", "instant_text"):
+        monkeypatch.setattr(parsing, name, lambda text: F.when(text.isNotNull(), F.raise_error(F.lit("rewritten"))))
+    wall = spark.createDataFrame([("2024-01-01T10:59:00.000",), ("2024-01-01 10:59:00",), ("2024-01-16",), (None,)], "s string")
+    assert [r[0] for r in wall.select(parse_wallclock(F.col("s"))).collect()] == [
+        datetime(2024, 1, 1, 10, 59), datetime(2024, 1, 1, 10, 59), datetime(2024, 1, 16), None]
+    instant = spark.createDataFrame([("2024-05-01T17:18:24.039271+00:00",)], "s string")
+    assert instant.select(F.unix_micros(parse_instant(F.col("s")))).first()[0] == 1714583904039271
+
+
 NUMBER_CASES = [
     ("40.50002047", 40.50002047), ("-73.75", -73.75), ("0", 0.0), ("+1.5e3", 1500.0), (".5", 0.5),
     ("1.", 1.0), ("n/a", None), ("", None), ("1.5d", None), ("NaN", None), ("Infinity", None),
