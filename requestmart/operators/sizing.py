@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # Largest measured payload a join side may have to be broadcast.
 DEFAULT_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
+# What a key takes in a broadcast hash table besides its own bytes.
+HASHED_KEY_BYTES = 64
+
 _FIXED_WIDTH = {
     T.LongType: 8,
     T.DoubleType: 8,

@@ -77,6 +77,24 @@ def upsert(
     )
 
 
+def replace_rows(target: DataFrame, source: DataFrame, repeated: DataFrame | None = None, key: str = S.KEY,
+                 broadcast_keys: bool = True, broadcast_repeated: bool = True) -> DataFrame:
+    """The rows of a plain :func:`upsert`, joining the target with the source's keys instead of its whole rows.
+
+    A replaced row is the source row in every column, so source rows go to the
+    result as they are. ``repeated`` holds ``(key, target_rows)`` of the source
+    keys that the target has more than once; None says that there are none.
+    """
+    keys = source.select(key)
+    kept = target.join(F.broadcast(keys) if broadcast_keys else keys, key, "left_anti")
+    merged = kept.unionByName(source)
+    if repeated is None:
+        return merged
+    more = source.join(F.broadcast(repeated) if broadcast_repeated else repeated, key)
+    copies = F.explode(F.sequence(F.lit(2).cast("long"), F.col("target_rows")))
+    return merged.unionByName(more.select(*source.columns, copies.alias("copy")).drop("copy"))
+
+
 def matched_key_counts(target: DataFrame, source_keys: DataFrame, key: str = S.KEY,
                        broadcast_keys: bool = True) -> DataFrame:
     """``(key, target_rows)`` for every source key present in the target."""

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestmart import schema as S
-from requestmart.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, row_bytes
-from requestmart.operators.upsert import upsert
-from requestmart.session import checkpoint_root
+from requestmart.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, HASHED_KEY_BYTES, row_bytes
+from requestmart.operators.upsert import replace_rows, upsert
+from requestmart.session import new_run_folder
 
 DAY = S.FACT_PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -277,22 +277,36 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
                    broadcast_source: bool | None = None, with_counts: bool = False) -> dict:
     """Upsert ``source`` into the stored fact, rewriting only the touched days.
 
-    The source is materialized once in the shared checkpoint folder, so its
-    typing and deduplication run once however often the merge reads it.
-    Returns the touched and emptied days and, with ``with_counts``, the rows
-    the merge updates and inserts (measured before it is applied).
+    The source is stored once in the shared checkpoint folder, as Parquet, so
+    its typing and deduplication run once and each step reads only the columns
+    it needs. Returns the touched and emptied days and, with ``with_counts``,
+    the rows the merge updates and inserts (measured before it is applied).
     """
-    checkpoint_root(spark)
     finish_rewrite(spark, path)
-    source = conform_fact(source).checkpoint(eager=True)
+    copy = new_run_folder(spark, "merge-source")
+    conform_fact(source).write.parquet(copy)
+    result = _merge_stored(spark, path, spark.read.schema(S.FACT_SCHEMA).parquet(copy), only_if_newer, broadcast_source, with_counts)
+    spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(copy)  # frees the space
+    return result
+
+
+def _merge_stored(spark: SparkSession, path: str, source: DataFrame, only_if_newer: bool, broadcast_source: bool | None,
+                  with_counts: bool) -> dict:
+    """Upsert a source that is cheap to read several times."""
     src_day = F.to_date(F.col("created_at"))
     stats = source.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(row_bytes(source)).alias("bytes"),
+        # Whole rows are joined only if versions are compared; otherwise no more than key and creation time is read.
+        F.sum(row_bytes(source) if only_if_newer else F.lit(0)).alias("bytes"),
+        F.sum(F.octet_length(S.KEY) + HASHED_KEY_BYTES).alias("key_bytes"),
         # One entry per distinct calendar day: bounded by the span of time.
         F.collect_set(F.coalesce(src_day.cast("string"), F.lit(NULL_PARTITION))).alias("days"),
     ).first()
-    small = broadcast_source if broadcast_source is not None else (stats["bytes"] or 0) <= DEFAULT_BROADCAST_LIMIT_BYTES
+
+    def fits(size: int | None) -> bool:
+        return broadcast_source if broadcast_source is not None else (size or 0) <= DEFAULT_BROADCAST_LIMIT_BYTES
+
+    small = fits(stats["key_bytes"])
     source_days = {None if d == NULL_PARTITION else date.fromisoformat(d) for d in stats["days"]}
 
     stored = read_stored_fact(spark, path)
@@ -307,6 +321,7 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
     summary = exploded.agg(
         F.coalesce(F.sum(F.when(F.col("pos") == 0, F.col("n"))), F.lit(0)).alias("updated_rows"),
         F.count_if(F.col("pos") == 0).alias("matched_keys"),
+        F.count_if((F.col("pos") == 0) & (F.col("n") > 1)).alias("repeated_keys"),
         F.collect_set("day").alias("days"),
     ).first()
     hit_days = {None if d == NULL_PARTITION else date.fromisoformat(d) for d in summary["days"]}
@@ -320,7 +335,13 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
         return result
 
     affected = stored.where(_day_filter(list(touched))).select(*S.FACT_COLUMNS)
-    merged = upsert(affected, source, only_if_newer=only_if_newer, broadcast_source=small)
+    if only_if_newer:
+        merged = upsert(affected, source, only_if_newer=True, broadcast_source=fits(stats["bytes"]))
+    else:
+        repeats = summary["repeated_keys"]
+        repeated = per_key.where("n > 1").select(S.KEY, F.col("n").alias("target_rows")) if repeats else None
+        merged = replace_rows(affected, source, repeated, broadcast_keys=small,
+                              broadcast_repeated=small or fits(repeats * 2 * HASHED_KEY_BYTES))
     result["emptied_days"] = _rewrite_days(spark, path, merged, touched)
     return result
 

@@ -194,3 +194,16 @@ def test_merged_rows_are_shuffled_for_writing_once(spark, scratch, monkeypatch):
     assert len(writes) == 1
     persist_upsert(spark, path, fact_rows(spark, [("1", "Closed", 2, 2)]))
     assert ["rangepartitioning" in plan for plan in writes] == [True, True, False]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_merge_joins_the_fact_with_keys_only(spark, scratch, monkeypatch, broadcast):
+    path, plans = f"{scratch}/fact", []
+    rewrite = warehouse._rewrite_days
+    monkeypatch.setattr(warehouse, "_rewrite_days", lambda spark, path, rows, days: (
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), rewrite(spark, path, rows, days))[1])
+    ensure_fact_table(spark, path, fact_rows(spark, [("1", "Open", 1, 1), ("1", "Open", 1, 2), ("2", "Open", 1, 1), ("4", "Open", 1, 3)]))
+    persist_upsert(spark, path, fact_rows(spark, [("1", "Closed", 2, 1), ("2", "Closed", 2, 4), ("3", "New", 2, 1)]), broadcast_source=broadcast)
+    stored = read_fact(spark, path).select("unique_key", "status").collect()
+    assert sorted(map(tuple, stored)) == [("1", "Closed"), ("1", "Closed"), ("2", "Closed"), ("3", "New"), ("4", "Open")]
+    assert "LeftAnti" in plans[0] and "FullOuter" not in plans[0] and "LeftOuter" not in plans[0]
