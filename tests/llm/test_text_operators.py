@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import pathlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -130,6 +131,27 @@ def test_language_model_tables_fill_all_ranges(docs):
         assert table.ranges >= 8 and max(sizes) < sum(sizes) / 2
 
 
+def test_language_model_takes_little_disk(spark):
+    rng = random.Random(8)
+    texts = [(" ".join(f"w{int(rng.paretovariate(0.5)) % 50_000}" for _ in range(1000)),) for _ in range(300)]
+    model = kneser_ney.train(spark.createDataFrame(texts, "text string"))
+    root = pathlib.Path(model.words.folder).parent
+    stored = sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    assert stored < 8 * model.tokens
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_packed_ngrams_come_back():
+    rng = np.random.default_rng(4)
+    for order in (1, 2, 3):
+        counts, grams = kneser_ney._merge_grams(np.ones(5000, np.int64), rng.integers(0, 2 ** 40 if order == 3 else 12, (5000, order)))
+        assert counts.sum() == 5000 and len(np.unique(grams, axis=0)) == len(grams)
+        packed = kneser_ney.pa.Table.from_batches([kneser_ney._pack_grams(counts, grams, 8)])
+        numbers, back = kneser_ney._unpack_grams(packed, order)
+        again = kneser_ney._merge_grams(numbers[:, 0], back)
+        assert (again[0] == counts).all() and (again[1] == grams).all()
+
+
 def test_sharding(docs, empty):
     sized = docs.selectExpr("*", "coalesce(octet_length(text), 0) + 16 as size", "xxhash64(text) as copy")
     rows = sharding.shard_by_bytes(sized, 5, "size", "copy", "doc_id").collect()
