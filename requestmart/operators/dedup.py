@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
+from requestmart.operators.sizing import fits_broadcast
 
 _WINNER = "__winner"
 
@@ -42,3 +43,20 @@ def latest_per_key(
         .agg(F.max(F.struct(*[F.col(c) for c in ordering])).alias(_WINNER))
     )
     return winners.select(key, *[F.col(f"{_WINNER}.{c}").alias(c) for c in ordering]).select(*df.columns)
+
+
+def latest_of_few_repeated(df: DataFrame, key: str = S.KEY, order_first: Sequence[str] = (),
+                           broadcast_repeated: bool | None = None) -> DataFrame:
+    """The rows of :func:`latest_per_key`, for tables in which most keys occur once.
+
+    A row with a key of its own wins unseen. So keys are counted first, and only rows of repeated keys are sorted
+    and shuffled whole. If these keys are too many for a broadcast, all rows are.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key).checkpoint()
+    if repeated.isEmpty():
+        return keyed
+    if not (fits_broadcast(repeated) if broadcast_repeated is None else broadcast_repeated):
+        return latest_per_key(df, key, order_first=order_first)
+    several = keyed.join(F.broadcast(repeated), key, "left_semi")
+    return keyed.join(F.broadcast(repeated), key, "left_anti").unionByName(latest_per_key(several, key, order_first=order_first))

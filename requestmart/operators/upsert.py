@@ -78,15 +78,20 @@ def upsert(
 
 
 def replace_rows(target: DataFrame, source: DataFrame, repeated: DataFrame | None = None, key: str = S.KEY,
-                 broadcast_keys: bool = True, broadcast_repeated: bool = True) -> DataFrame:
+                 broadcast_keys: bool = True, broadcast_repeated: bool = True, unmatched: DataFrame | None = None) -> DataFrame:
     """The rows of a plain :func:`upsert`, joining the target with the source's keys instead of its whole rows.
 
     A replaced row is the source row in every column, so source rows go to the
     result as they are. ``repeated`` holds ``(key, target_rows)`` of the source
     keys that the target has more than once; None says that there are none.
+    ``unmatched`` may hold the target's keys that the source lacks, if they are
+    few: then they are broadcast, and the target isn't shuffled.
     """
-    keys = source.select(key)
-    kept = target.join(F.broadcast(keys) if broadcast_keys else keys, key, "left_anti")
+    if unmatched is not None:
+        kept = target.join(F.broadcast(unmatched.select(F.col(key).alias(_S + key))), F.col(key).eqNullSafe(F.col(_S + key)), "left_semi")
+    else:
+        keys = source.select(key)
+        kept = target.join(F.broadcast(keys) if broadcast_keys else keys, key, "left_anti")
     merged = kept.unionByName(source)
     if repeated is None:
         return merged

@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 from requestmart import schema as S
 from requestmart.functions.timecalc import iso_utc_text
-from requestmart.operators.conform import drop_null_keys, range_window_scan, stamp_load, typed_projection
-from requestmart.operators.dedup import latest_per_key
+from requestmart.operators.conform import range_window_scan, stamp_load, typed_projection
+from requestmart.operators.dedup import latest_of_few_repeated
 from requestmart.operators.quality import key_profile, validate_warehouse
 from requestmart.sources.lake import read_raw_lake_range, write_raw_lake
 from requestmart.sources.warehouse import (
@@ -181,8 +181,7 @@ def _fact_snapshot(fact: DataFrame) -> tuple[DataFrame, dict]:
     return groups, profile
 
 
-def _warehouse_gates(staged: DataFrame, typed: DataFrame, snapshot: tuple[DataFrame, dict],
-                     days: list[date]) -> dict[date, dict]:
+def _warehouse_gates(typed: DataFrame, staged_keys: dict[date, int], snapshot: tuple[DataFrame, dict]) -> dict[date, dict]:
     """The warehouse gate of every merged day, as it stood right after that day's merge.
 
     A key's rows change only on the days its batch carries it: they all take
@@ -190,18 +189,17 @@ def _warehouse_gates(staged: DataFrame, typed: DataFrame, snapshot: tuple[DataFr
     So the gate of day D follows from per-key change events up to D: one
     window over at most one event per key and day, one aggregate per day, and
     a running sum over the (bounded) list of days on the driver.
+
+    ``typed`` holds the rows of the merged days. They passed the staging gate,
+    so each is the only one of its key and day. ``staged_keys`` counts them per day.
     """
+    days = sorted(staged_keys)
     groups, base = snapshot
     k = F.col(S.KEY)
     day = F.col("source_partition_date")
-    # The winning version of each key on each day; created_at ranks right after
-    # the version, so the winner's created_at is the greatest among the rows
-    # with the greatest version.
-    winners = typed.where(k.isNotNull() & day.isin(days)).groupBy(S.KEY, "source_partition_date").agg(
-        F.max(F.struct("etl_extracted_at", "created_at"))["created_at"].isNull().cast("long").alias("null_now")
-    )
+    versions = typed.select(S.KEY, "source_partition_date", F.col("created_at").isNull().cast("long").alias("null_now"))
     per_key = groups.where(k.isNotNull()).groupBy(S.KEY).agg(F.sum("n0").alias("m0"), F.sum("c0").alias("c0"))
-    events = winners.join(per_key, S.KEY, "left").fillna(0, ["m0", "c0"])
+    events = versions.join(per_key, S.KEY, "left").fillna(0, ["m0", "c0"])
     order = Window.partitionBy(S.KEY).orderBy("source_partition_date")
     rows = F.when(F.col("m0") > 0, F.col("m0")).otherwise(F.lit(1))
     first = F.row_number().over(order) == 1
@@ -220,7 +218,7 @@ def _warehouse_gates(staged: DataFrame, typed: DataFrame, snapshot: tuple[DataFr
             F.count_if(F.col("first") & (F.col("m0") == 0)).alias("new_keys"),
         ).collect()  # one row per merged day
     }
-    first_day = events.where("first").select(S.KEY, F.col("source_partition_date").alias("first_day"))
+    first_day = versions.groupBy(S.KEY).agg(F.min("source_partition_date").alias("first_day"))
     untouched = groups.join(first_day, S.KEY, "left").where(
         F.col("first_day").isNull() | (F.col("first_day") > day)
     )
@@ -229,21 +227,16 @@ def _warehouse_gates(staged: DataFrame, typed: DataFrame, snapshot: tuple[DataFr
         for r in untouched.where(day.isin(days)).groupBy("source_partition_date").agg(
             F.sum("n0").alias("n")).collect()  # one row per merged day
     }
-    staged_keys = {
-        r["day"]: r["n"]
-        for r in staged.where(k.isNotNull()).select(F.to_date(day).alias("day"), S.KEY).distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per day
-    }
     out = {}
     rows_total, distinct, nulls_created = base["total_rows"], base["distinct_keys"], base["null_created_at"]
-    for d in sorted(days):
+    for d in days:
         ev = by_day.get(d)
         if ev is not None:
             rows_total += ev["new_keys"]
             distinct += ev["new_keys"]
             nulls_created += ev["null_delta"]
         gate = {
-            "staging_keys": int(staged_keys.get(d, 0)),
+            "staging_keys": int(staged_keys[d]),
             "fact_day_rows": int((ev["event_rows"] if ev is not None else 0) + initial_rows.get(d, 0)),
             "fact_rows": int(rows_total),
             "fact_distinct_keys": int(distinct),
@@ -354,9 +347,10 @@ def run_days(
 
     passing_text = [d.isoformat() for d in passing]
     typed = typed_projection(staged.where(F.col("source_partition_date").isin(passing_text)))
-    latest = latest_per_key(drop_null_keys(typed), order_first=("source_partition_date",))
-    merged_source = stamp_load(latest, S.BATCH, loaded_at(F.col("source_partition_date")))
     one_day = first == last
+    # The staging gate let no key through twice on a day, so only requests of several days have versions to compare.
+    latest = typed if len(passing) == 1 else latest_of_few_repeated(typed, order_first=("source_partition_date",))
+    merged_source = stamp_load(latest, S.BATCH, loaded_at(F.col("source_partition_date")))
     snapshot = _fact_snapshot(read_fact(spark, warehouse.fact)) if warehouse_gates and not one_day else None
     report.merge = persist_upsert(spark, warehouse.fact, merged_source)
     for r in report.days:
@@ -367,7 +361,7 @@ def run_days(
         if one_day:
             gates_after = {first: validate_warehouse(staged, read_fact(spark, warehouse.fact), first).first().asDict()}
         else:
-            gates_after = _warehouse_gates(staged, typed, snapshot, passing)
+            gates_after = _warehouse_gates(typed, {d: gates[d]["distinct_keys"] for d in passing}, snapshot)
         for r in report.days:
             if r.day in gates_after:
                 r.warehouse_gate = gates_after[r.day]

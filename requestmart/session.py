@@ -56,6 +56,21 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/requestmart-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def small_scans(spark: SparkSession, limit_bytes: int = 32 * 1024 * 1024) -> Iterator[None]:
+    """Let each task read less of a stored table, for steps that sort whole rows as they are read.
+
+    Stored requests take some twenty times as much memory as space; sorting a scan of the usual size would spill.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(limit_bytes, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop each query's shuffle files when the query ends, not when its plan is forgotten.

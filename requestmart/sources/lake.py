@@ -33,13 +33,18 @@ def write_raw_lake(stamped: DataFrame, root: str, allow_empty: bool = False, cou
     unless ``allow_empty``, for ranges whose empty days are reported elsewhere.
 
     The rebalance hint lets adaptive execution split a large day over several
-    writers and merge small days, instead of one task per day.
+    writers and merge small days, instead of one task per day. Spark sorts each
+    writer's records by day in any case; similar ones are put side by side in
+    the same sort, which makes the lake and all that is stored or shuffled
+    from it much smaller.
 
     ``counted`` receives the number of written records as ``rows``.
     """
     if not allow_empty and stamped.isEmpty():
         raise EmptyExtract("no records to land")
-    laid_out = stamped.hint("rebalance", PARTITION)
+    # A missing day and an empty one share a folder. Spark would sort again if the day could be missing.
+    dated = stamped.withColumn(PARTITION, F.coalesce(PARTITION, F.lit("")))
+    laid_out = dated.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *S.FACT_CLUSTER_COLUMNS)
     if counted is not None:
         # Behind the shuffle: a shuffled part that is computed again would count twice.
         laid_out = laid_out.observe(counted, F.count(F.lit(1)).alias("rows"))

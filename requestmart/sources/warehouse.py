@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from requestmart import schema as S
 from requestmart.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, HASHED_KEY_BYTES, row_bytes
 from requestmart.operators.upsert import replace_rows, upsert
-from requestmart.session import new_run_folder
+from requestmart.session import new_run_folder, small_scans
 
 DAY = S.FACT_PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -250,7 +250,8 @@ def _pending_rewrite(spark: SparkSession, path: str) -> dict:
 
 def _publish_days(spark: SparkSession, path: str) -> None:
     """Copy the pending rows over their days. They are in order already, so nothing is shuffled."""
-    _write_days(read_stored_fact(spark, f"{path}_pending/rows"), path, replace_days_only=True)
+    with small_scans(spark):
+        _write_days(read_stored_fact(spark, f"{path}_pending/rows"), path, replace_days_only=True)
 
 
 def finish_rewrite(spark: SparkSession, path: str) -> list:
@@ -284,7 +285,8 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
     """
     finish_rewrite(spark, path)
     copy = new_run_folder(spark, "merge-source")
-    conform_fact(source).write.parquet(copy)
+    with small_scans(spark):
+        conform_fact(source).write.parquet(copy)
     result = _merge_stored(spark, path, spark.read.schema(S.FACT_SCHEMA).parquet(copy), only_if_newer, broadcast_source, with_counts)
     spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(copy)  # frees the space
     return result
@@ -340,8 +342,12 @@ def _merge_stored(spark: SparkSession, path: str, source: DataFrame, only_if_new
     else:
         repeats = summary["repeated_keys"]
         repeated = per_key.where("n > 1").select(S.KEY, F.col("n").alias("target_rows")) if repeats else None
+        others = None
+        if not small and fits((affected.count() - summary["updated_rows"]) * 2 * HASHED_KEY_BYTES):
+            # Often a merge replaces nearly all rows of its days; then the few others' keys tell which rows stay.
+            others = affected.select(S.KEY).join(keys, S.KEY, "left_anti").distinct()
         merged = replace_rows(affected, source, repeated, broadcast_keys=small,
-                              broadcast_repeated=small or fits(repeats * 2 * HASHED_KEY_BYTES))
+                              broadcast_repeated=small or fits(repeats * 2 * HASHED_KEY_BYTES), unmatched=others)
     result["emptied_days"] = _rewrite_days(spark, path, merged, touched)
     return result
 

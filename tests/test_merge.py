@@ -2,12 +2,13 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
-from requestmart.operators.dedup import latest_per_key
+from requestmart.operators.dedup import latest_of_few_repeated, latest_per_key
 from requestmart.operators.upsert import merge_counts, stale_overwrites, upsert
 from requestmart.sources.warehouse import conform_fact
 
@@ -107,3 +108,17 @@ def test_upsert_laws(spark, target, source):
         counts[r[0]] = counts.get(r[0], 0) + 1
     for k, n in counts.items():
         assert n == max(1, sum(1 for tk, *_ in target if tk == k))
+
+
+@pytest.mark.parametrize("broadcast", [True, False, None])
+def test_few_repeated_keys_give_the_latest_rows(spark, broadcast):
+    rows = fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, 1), ("2", "Closed", 2, 1), ("3", None, None, None),
+                             (None, "Open", 1, 1), ("4", "Open", 3, 1), ("4", "Closed", 1, 2)])
+    assert as_set(latest_of_few_repeated(rows, broadcast_repeated=broadcast)) == as_set(latest_per_key(rows))
+    latest = latest_of_few_repeated(rows, order_first=("created_at",), broadcast_repeated=broadcast)
+    assert as_set(latest) == as_set(latest_per_key(rows, order_first=("created_at",)))
+
+
+def test_unrepeated_keys_are_not_shuffled(spark):
+    rows = fact_rows(spark, [("1", "Open", 1, 1), ("2", "Open", 1, 1)])
+    assert "Exchange" not in latest_of_few_repeated(rows)._jdf.queryExecution().executedPlan().toString()

@@ -207,3 +207,29 @@ def test_merge_joins_the_fact_with_keys_only(spark, scratch, monkeypatch, broadc
     stored = read_fact(spark, path).select("unique_key", "status").collect()
     assert sorted(map(tuple, stored)) == [("1", "Closed"), ("1", "Closed"), ("2", "Closed"), ("3", "New"), ("4", "Open")]
     assert "LeftAnti" in plans[0] and "FullOuter" not in plans[0] and "LeftOuter" not in plans[0]
+
+
+def test_merge_of_nearly_all_rows_shuffles_keys_only(spark, scratch, monkeypatch):
+    path, plans = f"{scratch}/fact", []
+    rewrite = warehouse._rewrite_days
+    monkeypatch.setattr(warehouse, "_rewrite_days", lambda spark, path, rows, days: (
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), rewrite(spark, path, rows, days))[1])
+    # Room for the one key that stays, not for those of the source.
+    monkeypatch.setattr(warehouse, "DEFAULT_BROADCAST_LIMIT_BYTES", 4 * warehouse.HASHED_KEY_BYTES)
+    old = [(str(i), "Open", 1, 1) for i in range(20)]
+    ensure_fact_table(spark, path, fact_rows(spark, [*old, ("x", "Open", 1, 1), (None, "Open", 1, 1), ("3", "Open", 1, 2)]))
+    persist_upsert(spark, path, fact_rows(spark, [(str(i), "Closed", 2, 1) for i in range(20)]))
+    stored = sorted(((r.unique_key, r.status) for r in read_fact(spark, path).collect()), key=repr)
+    assert stored == sorted([*((str(i), "Closed") for i in range(20)), ("3", "Closed"), ("x", "Open"), (None, "Open")], key=repr)
+    kept = plans[0].split("Join LeftSemi", 1)[1]
+    assert "rightHint=(strategy=broadcast)" in kept.split("\n")[0]
+
+
+def test_similar_lake_records_lie_side_by_side(spark, scratch):
+    day, kinds = date(2024, 1, 1), ["b", "a", "c"] * 4
+    rows = stamped(spark, day, [(str(i), "2024-01-01T10:00:00.000", None, k) for i, k in enumerate(kinds)])
+    lake.write_raw_lake(rows.withColumn("agency", F.col("city")).coalesce(1), f"{scratch}/lake")
+    for f in glob.glob(f"{scratch}/lake/*/*.json.gz"):
+        agencies = [r.agency for r in spark.read.json(f).collect()]
+        assert agencies == sorted(agencies)
+    assert lake.read_raw_lake(spark, f"{scratch}/lake", day).count() == len(kinds)
