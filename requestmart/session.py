@@ -56,19 +56,35 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/requestmart-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def small_scans(spark: SparkSession, limit_bytes: int = 32 * 1024 * 1024) -> Iterator[None]:
     """Let each task read less of a stored table, for steps that sort whole rows as they are read.
 
     Stored requests take some twenty times as much memory as space; sorting a scan of the usual size would spill.
     """
-    name = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(min(limit_bytes, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())))
-    try:
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    with _setting(spark, "spark.sql.files.maxPartitionBytes", str(min(limit_bytes, usual))):
+        yield
+
+
+@contextmanager
+def short_methods(spark: SparkSession) -> Iterator[None]:
+    """Keep generated code in methods short enough for Java to compile, for steps that parse many columns.
+
+    Java only interprets methods of over 8,000 bytes, and one that types all columns of a request is longer.
+    """
+    with _setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000"):
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 @contextmanager

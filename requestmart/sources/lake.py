@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from requestmart import schema as S
+from requestmart.session import short_methods
 
 PARTITION = "source_partition_date"
 
@@ -48,15 +49,16 @@ def write_raw_lake(stamped: DataFrame, root: str, allow_empty: bool = False, cou
     if counted is not None:
         # Behind the shuffle: a shuffled part that is computed again would count twice.
         laid_out = laid_out.observe(counted, F.count(F.lit(1)).alias("rows"))
-    (
+    writer = (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .option("ignoreNullFields", "true")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(PARTITION)
-        .json(root)
     )
+    with short_methods(stamped.sparkSession):
+        writer.json(root)
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from requestmart import schema as S
 from requestmart.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, HASHED_KEY_BYTES, row_bytes
 from requestmart.operators.upsert import replace_rows, upsert
-from requestmart.session import new_run_folder, small_scans
+from requestmart.session import new_run_folder, short_methods, small_scans
 
 DAY = S.FACT_PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -285,7 +285,7 @@ def persist_upsert(spark: SparkSession, path: str, source: DataFrame, only_if_ne
     """
     finish_rewrite(spark, path)
     copy = new_run_folder(spark, "merge-source")
-    with small_scans(spark):
+    with small_scans(spark), short_methods(spark):
         conform_fact(source).write.parquet(copy)
     result = _merge_stored(spark, path, spark.read.schema(S.FACT_SCHEMA).parquet(copy), only_if_newer, broadcast_source, with_counts)
     spark.createDataFrame([], S.FACT_SCHEMA).write.mode("overwrite").parquet(copy)  # frees the space

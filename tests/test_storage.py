@@ -233,3 +233,17 @@ def test_similar_lake_records_lie_side_by_side(spark, scratch):
         agencies = [r.agency for r in spark.read.json(f).collect()]
         assert agencies == sorted(agencies)
     assert lake.read_raw_lake(spark, f"{scratch}/lake", day).count() == len(kinds)
+
+
+def test_typing_of_a_merge_is_compiled(spark, scratch, monkeypatch):
+    from requestmart.operators.conform import typed_projection
+
+    path, limits = f"{scratch}/fact", []
+    usual = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    conform = warehouse.conform_fact
+    monkeypatch.setattr(warehouse, "conform_fact", lambda rows: (limits.append(spark.conf.get("spark.sql.codegen.hugeMethodLimit")), conform(rows))[1])
+    ensure_fact_table(spark, path)
+    limits.clear()
+    persist_upsert(spark, path, typed_projection(stamped(spark, date(2024, 1, 1), [("1", "2024-01-01T10:00:00.000", None, "A")])))
+    assert limits[0] == "8000" and spark.conf.get("spark.sql.codegen.hugeMethodLimit") == usual
+    assert read_fact(spark, path).first().city == "A"
